@@ -128,7 +128,7 @@ def run_community_risk_crosstab(spark: SparkSession, data_dir: str) -> DataFrame
 def run_daily_risk_tier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per community, UTC day and risk tier (non-null creation times only)."""
     c = _classified(spark, data_dir).filter(F.col("created_utc").isNotNull())
-    day = F.to_date(F.timestamp_seconds("created_utc"))
+    day = F.date_from_unix_date(F.floor(F.col("created_utc") / 86400).cast("int"))
     return (c.groupBy(community_key("subreddit").alias("community"), day.alias("day"), "risk_level")
             .agg(F.count(F.lit(1)).alias("posts")))
 

@@ -1,0 +1,64 @@
+"""Each query with reference SQL returns the same rows in Spark and in DuckDB."""
+
+import os
+
+import duckdb
+import pytest
+
+from compare import assert_same
+from postpulse.plans import extract, classify, locate, research
+from postpulse.plans.reference_sql import load_reference_sql
+
+JOBS = {
+    "latest_posts": extract.run_latest_posts,
+    "full_text": extract.run_full_text,
+    "ensure_text_columns": extract.run_ensure_text_columns,
+    "normalize_posts": extract.run_normalize_posts,
+    "flag_relevant": extract.run_flag_relevant,
+    "community_totals": extract.run_community_totals,
+    "community_rates": extract.run_community_rates,
+    "keyword_counts": extract.run_keyword_counts,
+    "top_keywords": extract.run_top_keywords,
+    "select_communities": extract.run_select_communities,
+    "posts_within_period": extract.run_posts_within_period,
+    "top_posts": extract.run_top_posts,
+    "hot_posts": extract.run_hot_posts,
+    "clean_text": extract.run_clean_text,
+    "clean_posts": extract.run_clean_posts,
+    "extract_community_stats": extract.run_extract_community_stats,
+    "complete_communities": extract.run_complete_communities,
+    "count_risk_terms": classify.run_count_risk_terms,
+    "high_risk_posts": classify.run_high_risk_posts,
+    "fit_vocabulary": classify.run_fit_vocabulary,
+    "tfidf_weights": classify.run_tfidf_weights,
+    "top_terms": classify.run_top_terms,
+    "community_top_terms": classify.run_community_top_terms,
+    "engagement_weight": locate.run_engagement_weight,
+    "daily_high_risk_trend": research.run_daily_high_risk_trend,
+    "weekly_keyword_trend": research.run_weekly_keyword_trend,
+    "high_risk_rule_agreement": research.run_high_risk_rule_agreement,
+}
+
+SQL = load_reference_sql()
+
+
+def duck_result(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in os.listdir(data_dir):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
+    return con.execute(sql).df()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    data_dir = os.path.join(data_root, scale)
+    got = JOBS[name](spark, data_dir).toPandas()
+    want = duck_result(data_dir, SQL[name])
+    assert_same(got, want, digits=9)
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(SQL) <= set(JOBS)
