@@ -91,7 +91,10 @@ def matched_terms(lower_text: Column | str, terms: Sequence[str]) -> Column:
     text = _col(lower_text)
     if not terms:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(text.contains(F.lit(t)), F.lit(t)) for t in terms]))
+    hits = F.array(*[F.when(text.contains(F.lit(t)), F.lit(t)) for t in terms])
+    # array_except with [null] drops the misses and keeps list order; unlike a
+    # filter lambda it stays inside whole-stage code generation.
+    return F.array_except(hits, F.array(F.lit(None).cast("string")))
 
 
 def any_term(lower_text: Column | str, terms: Sequence[str]) -> Column:

@@ -18,8 +18,11 @@ def flag_relevant(posts: DataFrame, keywords: Sequence[str], text: Column | None
     statistics keep every post in their denominator.
     """
     lowered = F.lower(text if text is not None else full_text())
-    return (posts.withColumn("matched_keywords", matched_terms(lowered, keywords))
-            .withColumn("relevant", F.size("matched_keywords") > 0))
+    # The lower-cased text is a column of its own so it is computed once, not once per keyword.
+    return (posts.withColumn("_lowered", lowered)
+            .withColumn("matched_keywords", matched_terms("_lowered", keywords))
+            .withColumn("relevant", F.size("matched_keywords") > 0)
+            .drop("_lowered"))
 
 
 def community_totals(flagged: DataFrame, group: Column | None = None, name: str = "community") -> DataFrame:

@@ -30,9 +30,11 @@ def count_risk_terms(posts: DataFrame, high_risk: Sequence[str], moderate: Seque
     each count.
     """
     lowered = F.lower(text if text is not None else full_text())
-    return (posts.withColumn("high_risk_terms", matched_terms(lowered, high_risk))
+    return (posts.withColumn("_lowered", lowered)
+            .withColumn("high_risk_terms", matched_terms("_lowered", high_risk))
             .withColumn("high_risk_matches", F.size("high_risk_terms").cast("int"))
-            .withColumn("moderate_concern_matches", F.size(matched_terms(lowered, moderate)).cast("int")))
+            .withColumn("moderate_concern_matches", F.size(matched_terms("_lowered", moderate)).cast("int"))
+            .drop("_lowered"))
 
 
 def risk_level(high: Column | str = "high_risk_matches", moderate: Column | str = "moderate_concern_matches",

@@ -28,6 +28,8 @@ def _norm(v, digits):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return v.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).isoformat()
     return v
 
 
