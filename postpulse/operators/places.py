@@ -8,9 +8,10 @@ longer candidate is dropped; partly overlapping candidates both stay.  Any
 ``(id, position, location)`` table from another recogniser can replace it,
 since everything downstream reads only those columns.
 
-Execution: each token's look-ahead window is cut from the post's own piece
-array before exploding (so exploded rows stay small however long the text),
-tokens are inner-joined to the broadcast set of first tokens of gazetteer
+Execution: each token's look-ahead window comes from shifted copies of the
+post's token and separator arrays, zipped before exploding (so exploded rows
+stay small however long the text); tokens are inner-joined to the broadcast
+set of first tokens of gazetteer
 names, n-grams are generated only from those starts, and matched against the
 broadcast name set.  Containment is a running maximum over the post's
 candidates, a window partitioned by post id that the post partitioning
@@ -24,12 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.common import bounded_broadcast
+from postpulse.operators.common import BROADCAST_MAX_ROWS, bounded_broadcast
 
 TOKEN_CHAR = r"[\p{L}\p{N}]"
 TOKEN = r"[\p{L}\p{N}]+"
-#: Zero-width boundaries between token runs and separator runs.
-BOUNDARY = r"(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}])|(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
+SEPARATOR = r"[^\p{L}\p{N}]+"
 
 
 def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
@@ -51,22 +51,26 @@ def place_mentions(posts: DataFrame, gazetteer: DataFrame, text: Column, id_col:
     a unique ``id_col``.
     """
     names = gazetteer_names(gazetteer)
-    longest = names.agg(F.max("n_tokens")).first()[0] or 0
+    bounds = names.agg(F.max("n_tokens").alias("longest"), F.count(F.lit(1)).alias("n")).first()
+    longest = bounds["longest"] or 0
     if longest == 0:
         return posts.select(F.col(id_col), *keep, F.lit(None).cast("int").alias("position"),
                             F.lit(None).cast("string").alias("location")).filter(F.lit(False))
-    starts = bounded_broadcast(names.groupBy("first").agg(F.max("n_tokens").alias("max_len")))
-    keys = bounded_broadcast(names.select("key"))
-
-    # Split into alternating token / separator runs once per post; the
-    # look-ahead window of each token is a set of shifted copies of the token
-    # and separator arrays zipped element-wise, linear in the text length.
-    is_tok = f"^{TOKEN_CHAR}"
-    staged = posts.select(F.col(id_col), *keep, F.split(text, BOUNDARY).alias("_pieces")).select(
-        id_col, *keep,
-        F.filter("_pieces", lambda p: p.rlike(is_tok)).alias("_toks"),
-        F.filter("_pieces", lambda p: ~p.rlike(is_tok)).alias("_seps_all"),
-        F.element_at("_pieces", 1).rlike(is_tok).alias("_tok_first"))
+    # Both look-up tables are at most one row per gazetteer name.
+    small = bounds["n"] <= BROADCAST_MAX_ROWS
+    starts = names.groupBy("first").agg(F.max("n_tokens").alias("max_len"))
+    keys = names.select("key")
+    if small:
+        starts, keys = F.broadcast(starts), F.broadcast(keys)
+
+    # Tokens and the separator runs between them, each from one regex scan of
+    # the text; the look-ahead window of every token is a set of shifted
+    # copies of both arrays zipped element-wise, linear in the text length.
+    staged = posts.select(
+        F.col(id_col), *keep,
+        F.regexp_extract_all(text, F.lit(TOKEN), 0).alias("_toks"),
+        F.regexp_extract_all(text, F.lit(SEPARATOR), 0).alias("_seps_all"),
+        text.rlike(f"^{TOKEN_CHAR}").alias("_tok_first"))
     seps = F.when(F.col("_tok_first"), F.col("_seps_all")).otherwise(F.slice("_seps_all", 2, F.size("_seps_all")))
     staged = staged.select(id_col, *keep, "_toks", seps.alias("_seps"))
     shifted = [F.slice("_toks", k + 1, F.size("_toks")).alias(f"t{k}") for k in range(longest)]
@@ -170,9 +174,12 @@ def heat_points(weighted_mentions: DataFrame, geocoded: DataFrame, id_col: str =
     """``(id, position, latitude, longitude, weight)``: one point per geocoded mention.
 
     ``weighted_mentions`` carries each mention's post ``weight``.  Repeats in a
-    post each give a point at the post's full weight.
+    post each give a point at the post's full weight.  The geocoded names are
+    derived from the data, so no static bound exists; adaptive execution
+    measures the materialised side at run time and broadcasts it when small,
+    keeping a shuffle join (with skew splitting) otherwise.
     """
-    geo = bounded_broadcast(geocoded.select("location", "latitude", "longitude"))
+    geo = geocoded.select("location", "latitude", "longitude")
     return weighted_mentions.join(geo, "location", "inner").select(
         id_col, "position", "latitude", "longitude", "weight")
 

@@ -19,9 +19,9 @@ CLASSIFIED_EXTRA = ["full_text", "sentiment_scores", "compound_score", "sentimen
                     "moderate_concern_matches", "top_terms", "risk_level"]
 
 
-def corpus_size(posts: DataFrame) -> int:
-    """The number of posts, ``N`` of the IDF formula (one small aggregate job)."""
-    return posts.count()
+def corpus_size(posts: DataFrame) -> Column:
+    """The number of posts, ``N`` of the IDF formula, as a scalar subquery of the same plan."""
+    return posts.select(F.count(F.lit(1))).scalar()
 
 
 def tfidf_tables(posts: DataFrame, text: Column, stop_words: list[str], id_col: str = "id",

@@ -165,14 +165,30 @@ def run_place_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: posts, relevant posts, posts with places, distinct names, names geocoded, heat points."""
+    """One row: posts, relevant posts, posts with places, distinct names, names geocoded, heat points.
+
+    Per-post facts (relevant, has mentions, heat points) and per-name facts
+    (geocoded) are unioned into one table and reduced by a single global
+    aggregate, so the mention pipeline runs once.
+    """
     t = Tables(spark, data_dir)
     posts = flag_relevant(latest_posts(t.submissions), ordered_terms(t.term_lists, KEYWORD))
     located = locate(posts, t.gazetteer, t.term_lists)
-    with_places = located.mentions.select("id").distinct().agg(F.count(F.lit(1))).scalar()
-    names = located.mentions.select("location").distinct().agg(F.count(F.lit(1))).scalar()
-    geocoded = located.geocoded.agg(F.count(F.lit(1))).scalar()
-    points = located.points.agg(F.count(F.lit(1))).scalar()
-    return posts.agg(F.count(F.lit(1)).alias("posts"), F.count_if("relevant").alias("relevant_posts")).select(
-        "posts", "relevant_posts", with_places.alias("posts_with_places"), names.alias("distinct_places"),
-        geocoded.alias("places_geocoded"), points.alias("heat_points"))
+    geocoded_names = located.geocoded.select("location", F.lit(True).alias("geocoded"))
+    per_mention = located.mentions.join(geocoded_names, "location", "left")
+    per_post = per_mention.groupBy("id").agg(F.count_if(F.col("geocoded").isNotNull()).alias("points"))
+    post_rows = posts.select("id", "relevant").join(per_post, "id", "left").select(
+        F.lit("post").alias("kind"), "relevant", F.col("points").isNotNull().alias("has_places"),
+        F.coalesce("points", F.lit(0)).alias("points"), F.lit(False).alias("geocoded"))
+    name_rows = (located.mentions.select("location").distinct().join(geocoded_names, "location", "left")
+                 .select(F.lit("name").alias("kind"), F.lit(False).alias("relevant"),
+                         F.lit(False).alias("has_places"), F.lit(0).cast("bigint").alias("points"),
+                         F.coalesce("geocoded", F.lit(False)).alias("geocoded")))
+    is_post, is_name = F.col("kind") == "post", F.col("kind") == "name"
+    return post_rows.unionByName(name_rows).agg(
+        F.count_if(is_post).alias("posts"),
+        F.count_if(is_post & F.col("relevant")).alias("relevant_posts"),
+        F.count_if(is_post & F.col("has_places")).alias("posts_with_places"),
+        F.count_if(is_name).alias("distinct_places"),
+        F.count_if(is_name & F.col("geocoded")).alias("places_geocoded"),
+        F.sum(F.when(is_post, F.col("points")).otherwise(0)).cast("bigint").alias("heat_points"))
