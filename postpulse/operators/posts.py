@@ -21,6 +21,9 @@ def latest_posts(submissions: DataFrame) -> DataFrame:
 
     The result is hash-partitioned by ``id``, which later per-post work
     (explodes, per-post windows and aggregates) reuses without re-shuffling.
+    Rows without an id are not posts and are dropped; filtering them here
+    (rather than letting joins infer the filter on one side only) keeps every
+    use of the result on one identical shuffle, which Spark then reuses.
     """
     cols = [f.name for f in SUBMISSIONS.fields]
     rest = [c for c in cols if c not in ("fetched_at", "num_comments", "score", "id")]
@@ -30,7 +33,7 @@ def latest_posts(submissions: DataFrame) -> DataFrame:
         F.col("score").alias("k_score"),
         *[F.col(c).alias(f"k_{c}") for c in rest],
     )).alias("w")
-    agg = submissions.select(*cols).groupBy("id").agg(winner)
+    agg = submissions.select(*cols).filter(F.col("id").isNotNull()).groupBy("id").agg(winner)
     return agg.select("id", *[F.col(f"w.k_{c}").alias(c) for c in cols if c != "id"])
 
 

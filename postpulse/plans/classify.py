@@ -19,18 +19,13 @@ CLASSIFIED_EXTRA = ["full_text", "sentiment_scores", "compound_score", "sentimen
                     "moderate_concern_matches", "top_terms", "risk_level"]
 
 
-def corpus_size(posts: DataFrame) -> Column:
-    """The number of posts, ``N`` of the IDF formula, as a scalar subquery of the same plan."""
-    return posts.select(F.count(F.lit(1))).scalar()
-
-
 def tfidf_tables(posts: DataFrame, text: Column, stop_words: list[str], id_col: str = "id",
                  max_features: int = MAX_FEATURES, keep: tuple[str, ...] = (),
-                 vocabulary: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(vocabulary, weights)`` for a corpus; pass ``vocabulary`` to reuse a fitted one."""
+                 vocabulary: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(vocabulary, term counts, weights)`` for a corpus; pass ``vocabulary`` to reuse a fitted one."""
     tf = term_counts(posts, text, stop_words, id_col, keep)
-    vocab = vocabulary if vocabulary is not None else fit_vocabulary(tf, corpus_size(posts), max_features)
-    return vocab, tfidf_weights(tf, vocab, id_col)
+    vocab = vocabulary if vocabulary is not None else fit_vocabulary(tf, None, max_features, id_col)
+    return vocab, tf, tfidf_weights(tf, vocab, id_col)
 
 
 def sentiment_and_risk(posts: DataFrame, term_lists: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -56,8 +51,8 @@ def classify(posts: DataFrame, term_lists: DataFrame, lexicon: DataFrame, modifi
     """
     stops = ordered_terms(term_lists, STOP)
     classified = sentiment_and_risk(posts, term_lists, lexicon, modifiers, id_col, title, body)
-    _, weights = tfidf_tables(posts, full_text(title, body), stops, id_col, max_features, vocabulary=vocabulary)
-    terms = top_terms(weights, posts, n_terms, id_col)
+    vocab, tf, _ = tfidf_tables(posts, full_text(title, body), stops, id_col, max_features, vocabulary=vocabulary)
+    terms = top_terms(tf, vocab, n_terms, id_col)
     cols = [c for c in posts.columns] + CLASSIFIED_EXTRA
     return classified.join(terms, id_col, "left").select(*cols)
 
@@ -133,7 +128,7 @@ def run_daily_risk_tier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
-def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     posts = latest_posts(t.submissions)
     if keep:
@@ -146,16 +141,14 @@ def run_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tfidf(spark, data_dir)[1].select("id", "term", "weight")
+    return _tfidf(spark, data_dir)[2].select("id", "term", "weight")
 
 
 def run_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    posts = latest_posts(t.submissions)
-    _, weights = tfidf_tables(posts, full_text(), ordered_terms(t.term_lists, STOP), "id")
-    return top_terms(weights, posts, 10, "id")
+    vocab, tf, _ = _tfidf(spark, data_dir)
+    return top_terms(tf, vocab, 10, "id")
 
 
 def run_community_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, weights = _tfidf(spark, data_dir, keep=("community",))
+    _, _, weights = _tfidf(spark, data_dir, keep=("community",))
     return group_top_terms(weights, "community", 10)

@@ -74,7 +74,7 @@ def run_approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     """
     t = Tables(spark, data_dir)
     posts = latest_posts(t.submissions)
-    tf = term_counts(posts, full_text(), ordered_terms(t.term_lists, STOP))
+    tf = term_counts(posts, full_text(), ordered_terms(t.term_lists, STOP)).filter(F.col("term").isNotNull())
     return (tf.groupBy("term").agg(F.sum("tf").cast("bigint").alias("est_count"))
             .orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(k))
 

@@ -46,7 +46,7 @@ def run_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary on the current posts once, then classify posts as their fetches stream in."""
     t = Tables(spark, data_dir)
     state = fresh_folder(spark, "stream")
-    vocab, _ = tfidf_tables(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP))
+    vocab, _, _ = tfidf_tables(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP))
     vocab.write.parquet(f"{state}/vocabulary.parquet")
     vocabulary = spark.read.parquet(f"{state}/vocabulary.parquet")
     return inc.stream_classify(spark, data_dir, state, t.term_lists, t.lexicon, t.modifiers, vocabulary,

@@ -120,13 +120,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, path).submissions``."""
+    """Lazy access to the tables of one data folder: ``Tables(spark, path).submissions``.
+
+    ``term_lists`` is read once per instance and carries its lists, so a job
+    that needs several lists (keywords, risk terms, stop words) reads the
+    small table in a single Spark job.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._term_lists = None
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "term_lists":
+            if self._term_lists is None:
+                from postpulse.sources.terms import all_term_lists
+                df = read_table(self.spark, self.data_dir, "term_lists")
+                df._postpulse_terms = all_term_lists(df)
+                self._term_lists = df
+            return self._term_lists
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)

@@ -8,7 +8,7 @@ instead of building a huge expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Largest term list compiled into an expression.
@@ -30,7 +30,38 @@ def term_table(term_lists: DataFrame, list_name: str) -> DataFrame:
 
 def ordered_terms(term_lists: DataFrame, list_name: str, max_terms: int = MAX_TERMS) -> list[str]:
     """The list's distinct terms in position order, as Python strings."""
+    cached = getattr(term_lists, "_postpulse_terms", None)
+    if cached is not None:
+        return cached.get(list_name, [])
     rows = term_table(term_lists, list_name).orderBy("position", "term").limit(max_terms + 1).collect()
     if len(rows) > max_terms:
         raise ValueError(f"term list {list_name!r} has more than {max_terms} terms")
     return [r["term"] for r in rows]
+
+
+#: Lists the jobs read.
+KNOWN_LISTS = (KEYWORD, HIGH_RISK, MODERATE, GENERIC_PLACE, STOP)
+
+
+def all_term_lists(term_lists: DataFrame, names: tuple[str, ...] = KNOWN_LISTS,
+                   max_terms: int = MAX_TERMS) -> dict[str, list[str]]:
+    """The named lists' distinct terms in position order, read in one job.
+
+    Terms are ranked within each list and cut at ``max_terms + 1`` before
+    they leave the executors, so an oversized list fails the size check
+    without ever being gathered whole.
+    """
+    w = Window.partitionBy("list").orderBy("position", "term")
+    ranked = (term_lists.filter(F.col("list").isin(*names))
+              .groupBy("list", "term").agg(F.min("position").alias("position"))
+              .withColumn("r", F.row_number().over(w))
+              .filter(F.col("r") <= max_terms + 1))
+    out: dict[str, list[tuple[int, str]]] = {}
+    for r in ranked.collect():
+        out.setdefault(r["list"], []).append((r["r"], r["term"]))
+    result = {}
+    for name, terms in out.items():
+        if len(terms) > max_terms:
+            raise ValueError(f"term list {name!r} has more than {max_terms} terms")
+        result[name] = [t for _, t in sorted(terms)]
+    return result

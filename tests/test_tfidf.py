@@ -19,7 +19,7 @@ def test_worked_weights_and_norms(spark):
     assert round(weights[("2", "banana")], 4) == 0.6053
     for pid in ("1", "2"):
         assert math.isclose(sum(w * w for (i, _), w in weights.items() if i == pid), 1.0)
-    tops = {r.id: list(r.top_terms) for r in top_terms(tfidf_weights(tf, vocab), posts).collect()}
+    tops = {r.id: list(r.top_terms) for r in top_terms(tf, vocab).collect()}
     assert tops == {"1": ["apple", "banana"], "2": ["cherry", "banana"], "3": [], "4": []}
 
 
