@@ -28,11 +28,12 @@ Rules, applied per token:
    ``neu`` are the shares of positive mass, negative mass and neutral tokens,
    rounded to 3 places.  Text without tokens scores four zeros.
 
-Execution: the neighbour context of every token is computed inside the post's
-token array (so each exploded row stays small, whatever the text length), the
-tokens are exploded and inner-joined to the broadcast dictionary so that only
-lexicon hits travel on, and the per-post sums are aggregated by post id.  When
-the posts arrive hash-partitioned by id this adds no shuffle.
+Execution: the neighbour context of every token comes from shifted copies of
+the post's token array zipped element-wise (so each exploded row stays small,
+whatever the text length); the tokens are exploded and inner-joined to the
+broadcast dictionary so that only lexicon hits travel on, and the per-post
+sums are aggregated by post id.  When the posts arrive hash-partitioned by id
+this adds no shuffle.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import WS
-from postpulse.operators.common import bounded_broadcast
+from postpulse.operators.common import BROADCAST_MAX_ROWS
 
 # Constants of the method (VADER's published values).
 BOOST = 0.293           # booster / dampener increment
@@ -56,6 +57,9 @@ ALPHA = 15.0            # compound normalisation constant
 
 PUNCT = r"[!-/:-@\[-`{-~]"
 
+#: Lexicons up to this size also filter tokens inside each post before exploding.
+HIT_FILTER_MAX_TOKENS = 100_000
+
 POSITIVE = "Positive"
 NEGATIVE = "Negative"
 NEUTRAL = "Neutral"
@@ -100,16 +104,27 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 
     ``posts`` must have a unique ``id_col``.
     """
-    dictionary = bounded_broadcast(sentiment_dictionary(lexicon, modifiers))
+    dictionary = sentiment_dictionary(lexicon, modifiers)
+    # The dictionary has at most one row per lexicon or modifier token.
+    n_lexicon = lexicon.limit(BROADCAST_MAX_ROWS + 1).count()
+    if n_lexicon + modifiers.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        dictionary = F.broadcast(dictionary)
+    # A lexicon of bounded size also becomes a hash set that drops tokens
+    # which cannot score before they are exploded into rows.
+    scoring = None
+    if n_lexicon <= HIT_FILTER_MAX_TOKENS:
+        scoring = sorted(r["key"] for r in lexicon.select(F.lower("token").alias("key")).distinct()
+                         .limit(HIT_FILTER_MAX_TOKENS + 1).collect())
 
     # Each array is computed once per post; the neighbour arrays are shifted
     # copies zipped element-wise, so no lambda reads a whole outer array and
-    # the work stays linear in the number of tokens.
-    staged = posts.select(F.col(id_col).alias("_id"), text.alias("_text")).select(
-        "_id", "_text", tokens(F.col("_text")).alias("_toks"))
-    staged = staged.select("_id", "_text", "_toks",
-                           F.transform("_toks", lambda t: F.lower(t)).alias("_low"),
-                           F.transform("_toks", _is_upper).alias("_up"))
+    # the work stays linear in the number of tokens.  The post's own columns
+    # ride along the per-post branch, so the scores attach without a join back
+    # to a differently pruned copy of the posts.
+    cols = posts.columns
+    staged = posts.withColumn("_text", text).withColumn("_toks", tokens(F.col("_text")))
+    staged = (staged.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
+              .withColumn("_up", F.transform("_toks", _is_upper)))
     n = F.size("_toks")
     caps = F.size(F.filter("_up", lambda u: u))
     q = _count_char(F.col("_text"), "?")
@@ -118,7 +133,8 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                 .otherwise(F.lit(0.0)))
     low, up = F.col("_low"), F.col("_up")
     ctx = staged.select(
-        "_id",
+        *cols,
+        F.col(id_col).alias("_id"),
         n.alias("n_tokens"),
         ((caps > 0) & (caps < n)).alias("cap_diff"),
         (F.array_position(low, F.lit("but")) - 1).alias("but_i"),
@@ -129,13 +145,17 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         _shift_right_flag(up, 1, n).alias("u1"), _shift_right_flag(up, 2, n).alias("u2"),
         _shift_right_flag(up, 3, n).alias("u3"),
         F.slice(low, 2, n).alias("n1"),
-    ).select("_id", "n_tokens", "cap_diff", "but_i", "emphasis",
-             F.arrays_zip("tl", "up", "p1", "p2", "p3", "u1", "u2", "u3", "n1").alias("ctx"))
-
-    per_post = ctx.select("_id", "n_tokens", "emphasis")
-    tok_rows = (ctx.select("_id", "cap_diff", "but_i", F.posexplode_outer("ctx").alias("i", "c"))
+        F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>")).alias("i"),
+    ).select(*cols, "_id", "n_tokens", "cap_diff", "but_i", "emphasis",
+             F.arrays_zip("tl", "up", "p1", "p2", "p3", "u1", "u2", "u3", "n1", "i").alias("ctx"))
+
+    per_post = ctx.select(*cols, "_id", "n_tokens", "emphasis")
+    hits_only = F.col("ctx")
+    if scoring:
+        hits_only = F.filter("ctx", lambda c: c["tl"].isin(*scoring))
+    tok_rows = (ctx.select("_id", "cap_diff", "but_i", F.explode_outer(hits_only).alias("c"))
                 .filter(F.col("c").isNotNull())
-                .select("_id", "cap_diff", "but_i", "i", "c.*"))
+                .select("_id", "cap_diff", "but_i", "c.*"))
 
     d0 = dictionary.filter(F.col("valence").isNotNull()).select(
         F.col("key").alias("tl"), F.col("valence").alias("v0"), F.col("kind").alias("k0"))
@@ -192,7 +212,7 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         F.count_if(F.col("v") != 0).alias("nonzero"),
     )
     scored = per_post.join(sums, "_id", "left").select(
-        "_id", "n_tokens", "emphasis",
+        *cols, "n_tokens", "emphasis",
         F.coalesce("s", F.lit(0.0)).alias("s"),
         F.coalesce("pos_sum", F.lit(0.0)).alias("pos_sum"),
         F.coalesce("neg_sum", F.lit(0.0)).alias("neg_sum"),
@@ -212,12 +232,11 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     def share(x):
         return F.when(has & (total > 0), F.round(F.abs(x / total), 3)).otherwise(F.lit(0.0))
 
-    result = scored.select(
-        F.col("_id").alias(id_col),
-        F.struct(share(ns2).alias("neg"), share(neu_count).alias("neu"), share(ps2).alias("pos"),
-                 F.when(has, compound).otherwise(F.lit(0.0)).alias("compound")).alias("sentiment_scores"))
-    return (posts.join(result, id_col, "left")
-            .withColumn("compound_score", F.col("sentiment_scores.compound")))
+    scores = F.struct(share(ns2).alias("neg"), share(neu_count).alias("neu"), share(ps2).alias("pos"),
+                      F.when(has, compound).otherwise(F.lit(0.0)).alias("compound"))
+    return (scored.withColumn("sentiment_scores", scores)
+            .withColumn("compound_score", F.col("sentiment_scores.compound"))
+            .drop("n_tokens", "emphasis", "s", "pos_sum", "neg_sum", "nonzero"))
 
 
 def label_sentiment(compound: Column | str = "compound_score") -> Column:

@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result can be stated in plain SQL.
+"""DuckDB SQL for queries whose result can be stated in plain SQL.
 
 Each ``sql/<query>.sql`` file computes, in DuckDB's dialect over the input
 tables registered as views under their names, what the Spark job of the same
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def load_reference_sql() -> dict[str, str]:
-    """``{query name: SQL text}`` for every reference SQL file."""
+def load_duckdb_sql() -> dict[str, str]:
+    """``{query name: SQL text}`` for every SQL file."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -8,7 +8,7 @@ instead of building a huge expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest term list compiled into an expression.
@@ -45,23 +45,25 @@ KNOWN_LISTS = (KEYWORD, HIGH_RISK, MODERATE, GENERIC_PLACE, STOP)
 
 def all_term_lists(term_lists: DataFrame, names: tuple[str, ...] = KNOWN_LISTS,
                    max_terms: int = MAX_TERMS) -> dict[str, list[str]]:
-    """The named lists' distinct terms in position order, read in one job.
+    """The named lists' distinct terms in position order, read in one scan.
 
-    Terms are ranked within each list and cut at ``max_terms + 1`` before
-    they leave the executors, so an oversized list fails the size check
-    without ever being gathered whole.
+    At most ``len(names) * (max_terms + 1)`` rows leave the executors (a
+    ``limit``), so an oversized table fails the size check without ever being
+    gathered whole.
     """
-    w = Window.partitionBy("list").orderBy("position", "term")
-    ranked = (term_lists.filter(F.col("list").isin(*names))
-              .groupBy("list", "term").agg(F.min("position").alias("position"))
-              .withColumn("r", F.row_number().over(w))
-              .filter(F.col("r") <= max_terms + 1))
-    out: dict[str, list[tuple[int, str]]] = {}
-    for r in ranked.collect():
-        out.setdefault(r["list"], []).append((r["r"], r["term"]))
+    bound = len(names) * (max_terms + 1)
+    rows = (term_lists.filter(F.col("list").isin(*names)).select("list", "position", "term")
+            .limit(bound + 1).collect())
+    if len(rows) > bound:
+        raise ValueError(f"term lists hold more than {max_terms} terms per list")
+    first: dict[str, dict[str, int]] = {}
+    for r in rows:
+        terms = first.setdefault(r["list"], {})
+        if r["term"] not in terms or r["position"] < terms[r["term"]]:
+            terms[r["term"]] = r["position"]
     result = {}
-    for name, terms in out.items():
+    for name, terms in first.items():
         if len(terms) > max_terms:
             raise ValueError(f"term list {name!r} has more than {max_terms} terms")
-        result[name] = [t for _, t in sorted(terms)]
+        result[name] = [t for t, _ in sorted(terms.items(), key=lambda kv: (kv[1], kv[0]))]
     return result

@@ -11,7 +11,9 @@ The post table is kept as a log of per-batch winners: each batch writes its
 own latest row per post id, and the current table is the latest row per id
 over the log.  Taking the latest row is associative, commutative and
 idempotent, so the table does not depend on batch sizes, arrival order or
-replays.
+replays.  Every few batches the log is compacted into a snapshot, and reads
+start from the newest snapshot, so they do not grow with the number of
+batches.
 """
 
 from __future__ import annotations
@@ -72,21 +74,62 @@ def post_log(state_dir: str) -> str:
     return f"{state_dir}/posts"
 
 
-def current_post_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The post table: latest row per id over all batches written so far."""
+def post_snapshots(state_dir: str) -> str:
+    return f"{state_dir}/post_snapshots"
+
+
+#: Every this many batches the post log is compacted into a snapshot.
+COMPACT_EVERY = 10
+
+
+def post_table_as_of(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
+    """The post table built from batches numbered below ``before`` (all batches when None).
+
+    Reads the newest snapshot taken before that point plus the log batches
+    after it; older batch folders are skipped by partition pruning.
+    """
+    upto = None
+    snaps = _read_batches(spark, post_snapshots(state_dir))
+    if snaps is not None:
+        if before is not None:
+            snaps = snaps.filter(F.col("upto") < before)
+        upto = snaps.agg(F.max("upto")).first()[0]
+    parts = []
+    if upto is not None:
+        parts.append(snaps.filter(F.col("upto") == upto).drop("upto"))
     log = _read_batches(spark, post_log(state_dir))
-    if log is None:
-        return spark.createDataFrame([], SUBMISSIONS)
-    return latest_posts(log.drop(BATCH))
+    if log is not None:
+        if upto is not None:
+            log = log.filter(F.col(BATCH) > upto)
+        if before is not None:
+            log = log.filter(F.col(BATCH) < before)
+        parts.append(log.drop(BATCH))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_posts(rows)
+
+
+def current_post_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The post table: latest row per id over everything written so far."""
+    table = post_table_as_of(spark, state_dir)
+    return table if table is not None else spark.createDataFrame([], SUBMISSIONS)
+
+
+def _append_and_compact(spark: SparkSession, state_dir: str, winners: DataFrame, batch_id: int,
+                        compact_every: int) -> None:
+    _write_batch(winners, post_log(state_dir), batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        snapshot = post_table_as_of(spark, state_dir, batch_id + 1)
+        snapshot.write.mode("overwrite").parquet(f"{post_snapshots(state_dir)}/upto={batch_id}")
 
 
 def resume_extract(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None,
-                   glob: str | None = None) -> DataFrame:
+                   glob: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Upsert arriving fetches into the post table under ``state_dir``; returns the current table."""
-    log = post_log(state_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_posts(batch), log, batch_id)
+        _append_and_compact(spark, state_dir, latest_posts(batch), batch_id, compact_every)
 
     _run(fetch_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(upsert), state_dir, "posts")
     return current_post_table(spark, state_dir)
@@ -114,7 +157,8 @@ def _contributions(posts: DataFrame, keywords: list[str], sign: int) -> DataFram
 
 
 def stream_community_stats(spark: SparkSession, source: str, state_dir: str, keywords: list[str],
-                           files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
+                           files_per_batch: int | None = None, glob: str | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Community totals and rates kept current as fetches arrive; a re-fetch replaces the earlier fetch.
 
     Per batch: the batch's winners are compared with the current rows of the
@@ -122,15 +166,13 @@ def stream_community_stats(spark: SparkSession, source: str, state_dir: str, key
     change — the new winner's contribution minus the replaced one's — is
     added to the previous batch's totals.
     """
-    log = post_log(state_dir)
     stats_root = f"{state_dir}/community_stats"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         winners = latest_posts(batch)
-        earlier = _read_batches(spark, log)
+        earlier = post_table_as_of(spark, state_dir, batch_id)
         if earlier is not None:
-            earlier = earlier.filter(F.col(BATCH) < batch_id).drop(BATCH)
-            old = latest_posts(earlier.join(winners.select("id"), "id", "left_semi"))
+            old = earlier.join(winners.select("id"), "id", "left_semi")
             merged = latest_posts(old.unionByName(winners))
             changed = merged.exceptAll(old)
             replaced = old.join(changed.select("id"), "id", "left_semi")
@@ -151,7 +193,7 @@ def stream_community_stats(spark: SparkSession, source: str, state_dir: str, key
                          ("total_posts_found", "relevant_posts", "total_likes", "total_comments")])
                   .filter(F.col("total_posts_found") > 0))
         _write_batch(totals, stats_root, batch_id)
-        _write_batch(winners, log, batch_id)
+        _append_and_compact(spark, state_dir, winners, batch_id, compact_every)
 
     _run(fetch_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(update), state_dir, "stats")
     return latest_community_stats(spark, state_dir)

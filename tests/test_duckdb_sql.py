@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows in Spark and in DuckDB."""
+"""Each query with DuckDB SQL returns the same rows in Spark and in DuckDB."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same
 from postpulse.plans import extract, classify, locate, research
-from postpulse.plans.reference_sql import load_reference_sql
+from postpulse.plans.duckdb_sql import load_duckdb_sql
 
 JOBS = {
     "latest_posts": extract.run_latest_posts,
@@ -39,7 +39,7 @@ JOBS = {
     "high_risk_rule_agreement": research.run_high_risk_rule_agreement,
 }
 
-SQL = load_reference_sql()
+SQL = load_duckdb_sql()
 
 
 def duck_result(data_dir: str, sql: str):
@@ -53,12 +53,12 @@ def duck_result(data_dir: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_duckdb_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     got = JOBS[name](spark, data_dir).toPandas()
     want = duck_result(data_dir, SQL[name])
     assert_same(got, want, digits=9)
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_sql_file_has_a_job():
     assert set(SQL) <= set(JOBS)

@@ -100,7 +100,7 @@ def test_map_center_without_points(spark):
 
 
 def brute_force_mentions(text, names):
-    """Reference model: every token run equal to a name, minus runs inside a longer run."""
+    """Brute-force model: every token run equal to a name, minus runs inside a longer run."""
     spans = [(m.start(), m.end()) for m in re.finditer(r"[^\W_]+", text)]
     toks = [text[a:b] for a, b in spans]
     keys = {tuple(re.findall(r"[^\W_]+", n)) for n in names}

@@ -92,3 +92,16 @@ def test_hourly_counts_match_batch(spark, small_dir, source):
                          F.timestamp_seconds(start.cast("bigint")).alias("window_start"))
                 .agg(F.count_distinct("id").alias("posts")))
     assert rows(got) == rows(expected)
+
+
+def test_compacted_log_gives_the_same_tables(spark, small_dir, source):
+    folder, _ = source
+    keywords = ordered_terms(read_table(spark, small_dir, "term_lists"), KEYWORD)
+    state = tempfile.mkdtemp(prefix="pp-stream-state-", dir="/tmp")
+    got = inc.stream_community_stats(spark, folder, state, keywords, files_per_batch=1, compact_every=2)
+    snaps = spark.read.option("basePath", f"{state}/post_snapshots").parquet(f"{state}/post_snapshots")
+    assert sorted(r.upto for r in snaps.select("upto").distinct().collect()) == [1, 3]
+    totals = community_totals(flag_relevant(latest_posts(read_table(spark, small_dir, "submissions")), keywords))
+    expected = totals.join(community_rates(totals), "community")
+    assert rows(got.select(*expected.columns)) == rows(expected)
+    assert rows(inc.current_post_table(spark, state)) == rows(latest_posts(read_table(spark, small_dir, "submissions")))
