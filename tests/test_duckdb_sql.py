@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import assert_same
-from postpulse.plans import extract, classify, locate, research
+from postpulse.plans import archive, classify, extract, locate, research
 from postpulse.plans.duckdb_sql import load_duckdb_sql
 
 JOBS = {
@@ -37,6 +37,10 @@ JOBS = {
     "daily_high_risk_trend": research.run_daily_high_risk_trend,
     "weekly_keyword_trend": research.run_weekly_keyword_trend,
     "high_risk_rule_agreement": research.run_high_risk_rule_agreement,
+    "ingest_dump_lines": archive.run_ingest_dump_lines,
+    "repair_dump_records": archive.run_repair_dump_records,
+    "combine_listings": archive.run_combine_listings,
+    "merge_dump_posts": archive.run_merge_dump_posts,
 }
 
 SQL = load_duckdb_sql()
@@ -52,7 +56,7 @@ def duck_result(data_dir: str, sql: str):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_duckdb_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     got = JOBS[name](spark, data_dir).toPandas()
