@@ -82,6 +82,23 @@ def drop_stop_words(cleaned: Column | str, stop_words: Sequence[str]) -> Column:
     return F.array_join(F.filter(kept, lambda t: t != F.lit("")), " ")
 
 
+#: Characters folded by the optional normalisation: apostrophe variants become
+#: an ASCII apostrophe, hyphen and dash variants become a space.
+APOSTROPHES = "\u2019\u2018\u02bc\u0060\u00b4"
+HYPHENS = "-\u2010\u2011\u2012\u2013\u2014\u2212"
+_FOLD = str.maketrans(APOSTROPHES + HYPHENS, "'" * len(APOSTROPHES) + " " * len(HYPHENS))
+
+
+def fold_punctuation(c: Column | str) -> Column:
+    """Apostrophe variants to "'" and hyphens or dashes to spaces, so spelling variants of a phrase match."""
+    return F.translate(_col(c), APOSTROPHES + HYPHENS, "'" * len(APOSTROPHES) + " " * len(HYPHENS))
+
+
+def fold_term(term: str) -> str:
+    """The same folding for a Python string (a listed term)."""
+    return term.translate(_FOLD)
+
+
 def matched_terms(lower_text: Column | str, terms: Sequence[str]) -> Column:
     """The terms found as literal substrings of ``lower_text``, once each, in list order.
 

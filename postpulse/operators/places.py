@@ -184,9 +184,13 @@ def heat_points(weighted_mentions: DataFrame, geocoded: DataFrame, id_col: str =
         id_col, "position", "latitude", "longitude", "weight")
 
 
-def location_report(counts: DataFrame, geocoded: DataFrame) -> DataFrame:
-    """Geocoded names with mentions and place, most mentioned first, then by name."""
-    return (counts.join(geocoded, "location", "inner")
+def location_report(counts: DataFrame, geocoded: DataFrame, min_mentions: int = 1) -> DataFrame:
+    """Geocoded names with mentions and place, most mentioned first, then by name.
+
+    ``min_mentions`` above 1 suppresses rarely mentioned places, which in
+    published aggregates could point at individual posters.
+    """
+    return (counts.filter(F.col("mentions") >= min_mentions).join(geocoded, "location", "inner")
             .select("location", "mentions", "latitude", "longitude", "full_address")
             .orderBy(F.col("mentions").desc(), F.col("location").asc()))
 

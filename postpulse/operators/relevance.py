@@ -7,20 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import community_key, full_text, matched_terms
+from postpulse.functions.text import community_key, fold_punctuation, fold_term, full_text, matched_terms
 
 
-def flag_relevant(posts: DataFrame, keywords: Sequence[str], text: Column | None = None) -> DataFrame:
+def flag_relevant(posts: DataFrame, keywords: Sequence[str], text: Column | None = None,
+                  normalize: bool = False) -> DataFrame:
     """Add ``matched_keywords`` (found keywords, once each, in list order) and ``relevant``.
 
     The text is the lower-cased full text (title, space, body) unless another
     column expression is given.  Posts are flagged, not filtered, so that the
-    statistics keep every post in their denominator.
+    statistics keep every post in their denominator.  Matching is literal;
+    with ``normalize`` apostrophe and hyphen variants are folded in both the
+    text and the keywords first (``self-harm`` then also finds ``self harm``).
     """
     lowered = F.lower(text if text is not None else full_text())
+    terms = list(keywords)
+    if normalize:
+        lowered = fold_punctuation(lowered)
+        terms = list(dict.fromkeys(fold_term(k) for k in keywords))
     # The lower-cased text is a column of its own so it is computed once, not once per keyword.
     return (posts.withColumn("_lowered", lowered)
-            .withColumn("matched_keywords", matched_terms("_lowered", keywords))
+            .withColumn("matched_keywords", matched_terms("_lowered", terms))
             .withColumn("relevant", F.size("matched_keywords") > 0)
             .drop("_lowered"))
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import full_text, matched_terms
+from postpulse.functions.text import fold_punctuation, fold_term, full_text, matched_terms
 
 HIGH_RISK = "High-Risk"
 MODERATE = "Moderate Concern"
@@ -23,13 +23,19 @@ TIERS = [HIGH_RISK, LOW, MODERATE]
 
 
 def count_risk_terms(posts: DataFrame, high_risk: Sequence[str], moderate: Sequence[str],
-                     text: Column | None = None) -> DataFrame:
+                     text: Column | None = None, normalize: bool = False) -> DataFrame:
     """Add ``high_risk_terms``, ``high_risk_matches`` and ``moderate_concern_matches``.
 
     A term counts once per post however often it occurs; overlapping terms
-    each count.
+    each count.  With ``normalize`` apostrophe and hyphen variants are folded
+    in text and terms, which recovers phrases the literal match misses (a
+    curly apostrophe, 'self-harm' for 'self harm').
     """
     lowered = F.lower(text if text is not None else full_text())
+    if normalize:
+        lowered = fold_punctuation(lowered)
+        high_risk = list(dict.fromkeys(fold_term(t) for t in high_risk))
+        moderate = list(dict.fromkeys(fold_term(t) for t in moderate))
     return (posts.withColumn("_lowered", lowered)
             .withColumn("high_risk_terms", matched_terms("_lowered", high_risk))
             .withColumn("high_risk_matches", F.size("high_risk_terms").cast("int"))

@@ -73,6 +73,22 @@ def read_posts_file(spark: SparkSession, path: str, json_array: bool = False) ->
     return read_table_file(spark, path, POSTS, json_array=json_array)
 
 
+def pseudonymize(df: DataFrame, salt: str, author: str = "author",
+                 drop_links: tuple[str, ...] = ("permalink", "url")) -> DataFrame:
+    """Authors replaced by a salted SHA-256 digest and link columns blanked, for shareable exports.
+
+    The same author maps to the same digest within one salt, so per-author
+    aggregates stay possible without names; links, which lead back to the
+    posts, become null.
+    """
+    out = df.withColumn(author, F.when(F.col(author).isNotNull(),
+                                       F.sha2(F.concat(F.lit(salt), F.col(author)), 256)))
+    for c in drop_links:
+        if c in out.columns:
+            out = out.withColumn(c, F.lit(None).cast("string"))
+    return out
+
+
 def flatten_classified(classified: DataFrame) -> DataFrame:
     """Classified posts for JSON output: the score struct becomes pos_score, neg_score, neu_score.
 
@@ -106,9 +122,10 @@ def write_classified(classified: DataFrame, path: str, fmt: str = "csv") -> None
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """A small aggregate report as one CSV file with a header.
+    """An aggregate report as CSV with a header.
 
-    Reports are bounded aggregates (a row per community, label or place), so
-    they are coalesced to a single part file for readers that expect one.
+    The report is not forced into one task: a sorted report is range
+    partitioned, so its part files are written in order, and adaptive
+    execution merges the partitions of a small report into a single file.
     """
-    write_table(stringify_nested(report).coalesce(1), path, "csv")
+    write_table(stringify_nested(report), path, "csv")

@@ -49,3 +49,28 @@ def test_leader_ties_follow_list_position(spark):
     leaders = {r.community: r.top_keywords for r in
                keyword_leaders(flag_relevant(posts(spark, rows), KEYWORDS), KEYWORDS, 3).collect()}
     assert leaders == {"c": "depressed(1), therapy(1), mental health(1)", "d": ""}
+
+
+def test_normalize_folds_hyphens_and_apostrophes(spark):
+    from postpulse.operators.risk import count_risk_terms
+
+    # Curly apostrophe and hyphen variants are made up for the test.
+    df = posts(spark, [("1", "self-harm", "", 1, 1, "a"), ("2", "I can’t take it anymore", "", 1, 1, "a"),
+                       ("3", "self harm", "", 1, 1, "a")])
+    high = ["self harm", "can't take it anymore"]
+    plain = {r.id: r.high_risk_matches for r in count_risk_terms(df, high, []).collect()}
+    folded = {r.id: r.high_risk_matches for r in count_risk_terms(df, high, [], normalize=True).collect()}
+    assert plain == {"1": 0, "2": 0, "3": 1}
+    assert folded == {"1": 1, "2": 1, "3": 1}
+    kw = {r.id: r.relevant for r in flag_relevant(df, ["self-harm"], normalize=True).collect()}
+    assert kw == {"1": True, "2": False, "3": True}
+
+
+def test_pseudonymize_hides_names_and_links(spark):
+    from postpulse.sources.files import pseudonymize
+
+    df = spark.createDataFrame([("a", "u1", "/p", "https://x"), ("b", None, "/q", None), ("c", "u1", None, None)],
+                               "id string, author string, permalink string, url string")
+    rows = {r.id: r for r in pseudonymize(df, "salt").collect()}
+    assert rows["a"].author == rows["c"].author != "u1" and rows["b"].author is None
+    assert all(r.permalink is None and r.url is None for r in rows.values())
