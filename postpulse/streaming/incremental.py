@@ -18,6 +18,8 @@ batches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -259,18 +261,22 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 HOUR = 3600
 LATENESS_SECONDS = 7 * 86_400
+#: How far behind the newest fetch seen a fetch may still arrive.
+ARRIVAL_SLACK_SECONDS = 86_400
 
 
 def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: str, keywords: list[str],
                                   files_per_batch: int | None = None, glob: str | None = None,
-                                  lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+                                  lateness_seconds: int = LATENESS_SECONDS,
+                                  arrival_slack_seconds: int = ARRIVAL_SLACK_SECONDS) -> DataFrame:
     """Distinct relevant posts per community and creation hour, accepting fetches up to a bound late.
 
     A fetch is late, and ignored, when ``fetched_at`` is more than
     ``lateness_seconds`` after its hour's end.  Each batch writes its distinct
     ``(community, window_start, id)`` keys, and windows whose lateness bound
-    has passed the newest ``fetched_at`` seen so far are finalised: their
-    counts are written once to ``final``.
+    has passed the newest ``fetched_at`` seen so far, less an arrival slack
+    for fetches that arrive slightly out of order, are finalised: their
+    counts are written once to ``hour_final``.
     """
     keys_root = f"{state_dir}/hour_keys"
     final_root = f"{state_dir}/hour_final"
@@ -283,23 +289,29 @@ def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: s
                 .withColumn("_start", start)
                 .filter(F.unix_micros("fetched_at") <= (F.col("_start") + HOUR + lateness_seconds) * 1_000_000)
                 .select(community_key("subreddit").alias("community"),
-                        F.timestamp_seconds("_start").alias("window_start"), "id")
+                        F.timestamp_seconds("_start").alias("window_start"), "id",
+                        F.date_from_unix_date(F.floor(F.col("_start") / 86400).cast("int")).alias("window_day"))
                 .distinct())
-        _write_batch(keys, keys_root, batch_id)
+        # Partitioned by day, so finalising reads only the days whose windows can close now.
+        keys.write.mode("overwrite").partitionBy("window_day").parquet(f"{keys_root}/{BATCH}={batch_id}")
         progress = _read_batches(spark, progress_root)
         before = None
         if progress is not None:
             before = progress.filter(F.col(BATCH) < batch_id).agg(F.max("max_fetched_at")).first()[0]
         newest = batch.agg(F.max("fetched_at")).first()[0]
+        if newest is not None:
+            newest = newest - dt.timedelta(seconds=arrival_slack_seconds)
         now = max([x for x in (before, newest) if x is not None], default=None)
         _write_batch(spark.createDataFrame([(now,)], "max_fetched_at timestamp"), progress_root, batch_id)
         if now is None:
             return
+        span = dt.timedelta(seconds=HOUR + lateness_seconds)
         closes = F.col("window_start") + F.expr(f"INTERVAL {HOUR + lateness_seconds} SECONDS")
         all_keys = _read_batches(spark, keys_root).filter(F.col(BATCH) <= batch_id)
-        closing = closes < F.lit(now)
+        closing = (closes < F.lit(now)) & (F.col("window_day") <= F.lit((now - span).date()))
         if before is not None:
-            closing = closing & (closes >= F.lit(before))
+            closing = closing & (closes >= F.lit(before)) & \
+                (F.col("window_day") >= F.lit((before - span).date() - dt.timedelta(days=1)))
         done = all_keys.filter(closing).groupBy("community", "window_start").agg(
             F.count_distinct("id").alias("posts"))
         _write_batch(done, final_root, batch_id)

@@ -92,6 +92,10 @@ def test_hourly_counts_match_batch(spark, small_dir, source):
                          F.timestamp_seconds(start.cast("bigint")).alias("window_start"))
                 .agg(F.count_distinct("id").alias("posts")))
     assert rows(got) == rows(expected)
+    final = spark.read.option("basePath", f"{state}/hour_final").parquet(f"{state}/hour_final").drop("batch_id")
+    assert final.count() > 0
+    assert final.select("community", "window_start").distinct().count() == final.count()
+    assert final.join(expected, ["community", "window_start", "posts"], "left_anti").count() == 0
 
 
 def test_compacted_log_gives_the_same_tables(spark, small_dir, source):
