@@ -3,6 +3,7 @@
 Coordinates and texts are made up for the tests.
 """
 
+import os
 import random
 import re
 
@@ -128,17 +129,19 @@ def test_matches_brute_force_on_random_texts(spark, gazetteer):
         assert sorted(got.get(k, [])) == brute_force_mentions(t, names), t
 
 
-def test_real_tables_match_brute_force(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_real_tables_match_brute_force(spark, data_root, folder):
     from postpulse.functions.text import full_text
     from postpulse.operators.posts import latest_posts
     from postpulse.plans.locate import run_extract_places
     from postpulse.sources.tables import read_table
 
-    posts = latest_posts(read_table(spark, small_dir, "submissions")).select("id", full_text().alias("t"))
+    data_dir = os.path.join(data_root, folder)
+    posts = latest_posts(read_table(spark, data_dir, "submissions")).select("id", full_text().alias("t"))
     texts = {r.id: r.t for r in posts.collect()}
-    names = [r.name for r in read_table(spark, small_dir, "gazetteer").select("name").collect()]
+    names = [r.name for r in read_table(spark, data_dir, "gazetteer").select("name").collect()]
     got = {}
-    for r in run_extract_places(spark, small_dir).collect():
+    for r in run_extract_places(spark, data_dir).collect():
         got.setdefault(r.id, []).append((r.position, r.location))
     assert sum(len(v) for v in got.values()) > 0
     for pid, text in texts.items():
