@@ -1,0 +1,80 @@
+"""Frequent terms in one pass with mergeable Misra-Gries summaries.
+
+Each task streams its rows and keeps at most ``k`` counters: whenever the
+counter table grows past a bound, every counter is reduced by the
+``(k+1)``-th largest value and non-positive ones are dropped.  Only those
+``k`` counters per task are shuffled; the merge adds them by term and
+applies the same reduction once more (Agarwal et al., "Mergeable
+Summaries", PODS 2012).  Every estimate undercounts the true count by at most
+``N / (k + 1)``, where ``N`` is the number of counted occurrences, and every
+term more frequent than that bound is kept.
+
+Memory per task is bounded by the counter table, whatever the partition
+size or the number of distinct terms; the shuffle is ``k`` rows per task
+instead of one row per distinct term per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "term string, count long, total long"
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the top ``k`` counters, each lowered by the (k+1)-th largest value."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            terms = batch["term"].dropna()
+            total += len(terms)
+            if terms.empty:
+                continue
+            counts = counts.add(terms.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > 4 * k:
+                counts = _reduce(counts, k)
+        counts = _reduce(counts, k)
+        out = pd.DataFrame({"term": counts.index.astype(str), "count": counts.values.astype("int64")})
+        out["total"] = 0
+        # One row carries the task's number of occurrences.
+        yield pd.concat([out, pd.DataFrame({"term": [None], "count": [0], "total": [total]})],
+                        ignore_index=True)
+    return run
+
+
+def frequent_terms(terms: DataFrame, top: int = 100, k: int = 2000) -> DataFrame:
+    """``(term, est_count, error_bound)`` for up to ``top`` frequent terms of a ``term`` column.
+
+    ``est_count`` never exceeds the true count and falls short of it by at
+    most ``error_bound = N / (k + 1)``.
+    """
+    summaries = terms.select("term").mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    merged = (summaries.groupBy("term")
+              .agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
+    n: Column = merged.filter(F.col("term").isNull()).agg(F.sum("total")).scalar()
+    counters = merged.filter(F.col("term").isNotNull())
+    # The (k+1)-th largest merged counter; the global ranking runs over at most
+    # k rows per task, never over the raw terms.
+    rank = Window.orderBy(F.col("count").desc(), F.col("term").asc())
+    cut = (counters.orderBy(F.col("count").desc(), F.col("term").asc()).limit(k + 1)
+           .withColumn("r", F.row_number().over(rank))
+           .agg(F.max(F.when(F.col("r") == k + 1, F.col("count")))).scalar())
+    adjusted = counters.withColumn("est_count", F.col("count") - F.coalesce(cut, F.lit(0)))
+    return (adjusted.filter(F.col("est_count") > 0)
+            .orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(top)
+            .select("term", F.col("est_count").cast("bigint"),
+                    (n.cast("double") / F.lit(k + 1)).alias("error_bound")))

@@ -9,7 +9,8 @@ from postpulse.functions.text import community_key, full_text
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.relevance import flag_relevant
 from postpulse.operators.risk import TIERS, count_risk_terms
-from postpulse.operators.tfidf import term_counts
+from postpulse.operators.heavy_hitters import frequent_terms
+from postpulse.operators.tfidf import TERM_PATTERN
 from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
 from postpulse.sources.tables import Tables
 
@@ -66,17 +67,20 @@ def run_approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
 
 
-def run_approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent corpus terms with their counts.
+def run_approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100, counters: int = 2000) -> DataFrame:
+    """About the ``k`` most frequent corpus terms with estimated counts, in one pass.
 
-    One scan of the posts with a map-side partial count per term, then a
-    global top-k; the counts are exact, which is within any error bound.
+    Each task keeps a Misra-Gries summary of ``counters`` terms; the
+    summaries merge into estimates that undercount by at most
+    ``N / (counters + 1)`` occurrences.
     """
     t = Tables(spark, data_dir)
-    posts = latest_posts(t.submissions)
-    tf = term_counts(posts, full_text(), ordered_terms(t.term_lists, STOP)).filter(F.col("term").isNotNull())
-    return (tf.groupBy("term").agg(F.sum("tf").cast("bigint").alias("est_count"))
-            .orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(k))
+    stops = sorted(set(ordered_terms(t.term_lists, STOP)))
+    tokens = F.regexp_extract_all(F.lower(full_text()), F.lit(TERM_PATTERN), 0)
+    terms = latest_posts(t.submissions).select(F.explode(tokens).alias("term"))
+    if stops:
+        terms = terms.filter(~F.col("term").isin(*stops))
+    return frequent_terms(terms, k, counters).select("term", "est_count")
 
 
 def majority_labels(annotations: DataFrame) -> DataFrame:

@@ -1,0 +1,49 @@
+"""One-pass frequent terms against exact counts."""
+
+import os
+import random
+
+from pyspark.sql import functions as F
+
+from postpulse.functions.text import full_text
+from postpulse.operators.heavy_hitters import frequent_terms
+from postpulse.operators.posts import latest_posts
+from postpulse.operators.tfidf import term_counts
+from postpulse.plans.research import run_approx_top_terms
+from postpulse.sources.tables import read_table
+from postpulse.sources.terms import STOP, ordered_terms
+
+
+def check_bounds(estimates, exact, top, eps_n):
+    ranked = sorted(exact.values(), reverse=True)
+    kth = ranked[top - 1] if len(ranked) >= top else 0
+    for term, est in estimates.items():
+        assert exact.get(term, 0) > 0
+        assert exact[term] - eps_n <= est <= exact[term]
+    for term, c in exact.items():
+        if c > kth + 2 * eps_n:
+            assert term in estimates, term
+
+
+def test_skewed_stream_with_tiny_summaries(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(rng.choice(words[:5]) if rng.random() < 0.5 else rng.choice(words),) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "term string").repartition(7)
+    exact = {}
+    for (w,) in rows:
+        exact[w] = exact.get(w, 0) + 1
+    got = {r.term: r.est_count for r in frequent_terms(df, top=10, k=50).collect()}
+    check_bounds(got, exact, 10, len(rows) / 51)
+
+
+def test_corpus_terms_within_bounds(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    stops = ordered_terms(read_table(spark, data_dir, "term_lists"), STOP)
+    tf = term_counts(latest_posts(read_table(spark, data_dir, "submissions")), full_text(), stops)
+    exact = {r.term: r.n for r in tf.filter(F.col("term").isNotNull()).groupBy("term")
+             .agg(F.sum("tf").alias("n")).collect()}
+    n = sum(exact.values())
+    got = {r.term: r.est_count for r in run_approx_top_terms(spark, data_dir).collect()}
+    assert len(got) == 100
+    check_bounds(got, exact, 100, 0.001 * n)
