@@ -3,9 +3,10 @@
 All jobs read fetched rows with Structured Streaming's file source and keep
 their progress in a Spark checkpoint folder, so a job can be stopped after
 any micro-batch and started again with the same ``state_dir``: Spark replays
-at most the batch that was in flight.  Each batch's output is written under
-``batch_id=<n>`` with overwrite semantics, so a replayed batch rewrites the
-same files instead of adding a second copy.
+at most the batch that was in flight.  Each batch's output goes to a new
+``batch_id=<n>/attempt=<id>`` folder and nothing is ever overwritten; a
+replayed batch produces the same rows, and readers deduplicate or reduce
+idempotently, so a second attempt never counts twice.
 
 The post table is kept as a log of per-batch winners: each batch writes its
 own latest row per post id, and the current table is the latest row per id
@@ -19,6 +20,7 @@ batches.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +47,27 @@ def fetch_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def _read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All ``batch_id=<n>`` folders below ``path`` as one table, or None when nothing was written."""
+    """All ``batch_id=<n>`` folders below ``path`` as one table, or None when nothing was written.
+
+    A batch replayed after a failure may have committed twice; both attempts
+    hold the same rows, and every reader either deduplicates or applies an
+    idempotent reduction (latest row, minimum, distinct count).
+    """
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.option("basePath", path).parquet(path)
+        return reader.option("basePath", path).parquet(path).drop("attempt")
     except AnalysisException:
         return None
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one batch's output into a new folder of its own; nothing existing is replaced."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{BATCH}={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def _run(query_builder, state_dir: str, name: str):
@@ -123,7 +134,8 @@ def _append_and_compact(spark: SparkSession, state_dir: str, winners: DataFrame,
     _write_batch(winners, post_log(state_dir), batch_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         snapshot = post_table_as_of(spark, state_dir, batch_id + 1)
-        snapshot.write.mode("overwrite").parquet(f"{post_snapshots(state_dir)}/upto={batch_id}")
+        snapshot.write.mode("errorifexists").parquet(
+            f"{post_snapshots(state_dir)}/upto={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def resume_extract(spark: SparkSession, source: str, state_dir: str, files_per_batch: int | None = None,
@@ -186,7 +198,7 @@ def stream_community_stats(spark: SparkSession, source: str, state_dir: str, key
         previous = _read_batches(spark, stats_root)
         if previous is not None:
             prev_id = previous.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-            base = (previous.filter(F.col(BATCH) == prev_id).drop(BATCH) if prev_id is not None
+            base = (previous.filter(F.col(BATCH) == prev_id).drop(BATCH).distinct() if prev_id is not None
                     else spark.createDataFrame([], STATS_SCHEMA))
         else:
             base = spark.createDataFrame([], STATS_SCHEMA)
@@ -208,7 +220,7 @@ def latest_community_stats(spark: SparkSession, state_dir: str) -> DataFrame:
         totals = spark.createDataFrame([], STATS_SCHEMA)
     else:
         last = stats.agg(F.max(BATCH)).first()[0]
-        totals = stats.filter(F.col(BATCH) == last).drop(BATCH)
+        totals = stats.filter(F.col(BATCH) == last).drop(BATCH).distinct()
     return totals.join(community_rates(totals), "community")
 
 
@@ -293,7 +305,7 @@ def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: s
                         F.date_from_unix_date(F.floor(F.col("_start") / 86400).cast("int")).alias("window_day"))
                 .distinct())
         # Partitioned by day, so finalising reads only the days whose windows can close now.
-        keys.write.mode("overwrite").partitionBy("window_day").parquet(f"{keys_root}/{BATCH}={batch_id}")
+        _write_batch(keys, keys_root, batch_id, partition_by=("window_day",))
         progress = _read_batches(spark, progress_root)
         before = None
         if progress is not None:
@@ -351,4 +363,4 @@ def stream_classify(spark: SparkSession, source: str, state_dir: str, term_lists
 
     _run(fetch_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(update), state_dir, "classify")
     done = _read_batches(spark, out_root)
-    return done.drop(BATCH) if done is not None else None
+    return done.drop(BATCH).dropDuplicates(["id"]) if done is not None else None

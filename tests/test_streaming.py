@@ -109,3 +109,29 @@ def test_compacted_log_gives_the_same_tables(spark, small_dir, source):
     expected = totals.join(community_rates(totals), "community")
     assert rows(got.select(*expected.columns)) == rows(expected)
     assert rows(inc.current_post_table(spark, state)) == rows(latest_posts(read_table(spark, small_dir, "submissions")))
+
+
+def duplicate_attempt(folder):
+    """Copy the first attempt of every batch under ``folder`` into a second attempt, as a replay would."""
+    import shutil
+    for batch in os.listdir(folder):
+        attempts = sorted(a for a in os.listdir(os.path.join(folder, batch)) if a.startswith("attempt="))
+        if attempts:
+            shutil.copytree(os.path.join(folder, batch, attempts[0]),
+                            os.path.join(folder, batch, "attempt=areplayed"))
+
+
+def test_replayed_batches_do_not_count_twice(spark, small_dir, source):
+    folder, _ = source
+    terms = read_table(spark, small_dir, "term_lists")
+    state = tempfile.mkdtemp(prefix="pp-stream-state-", dir="/tmp")
+    before = rows(inc.stream_community_stats(spark, folder, state, ordered_terms(terms, KEYWORD), files_per_batch=1))
+    posts_before = rows(inc.current_post_table(spark, state))
+    duplicate_attempt(os.path.join(state, "community_stats"))
+    duplicate_attempt(os.path.join(state, "posts"))
+    assert rows(inc.latest_community_stats(spark, state)) == before
+    assert rows(inc.current_post_table(spark, state)) == posts_before
+    alert_state = tempfile.mkdtemp(prefix="pp-stream-state-", dir="/tmp")
+    alerts = rows(inc.stream_high_risk_alerts(spark, folder, alert_state, ordered_terms(terms, HIGH_RISK)))
+    duplicate_attempt(os.path.join(alert_state, "alert_updates"))
+    assert rows(inc.current_alerts(spark, alert_state)) == alerts
