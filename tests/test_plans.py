@@ -65,3 +65,33 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     b = run()
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == b
+
+
+def test_skew_defences_are_in_the_plans(spark, small_dir):
+    """Hot keys are cut down before the shuffle: partial aggregates and partial top-n."""
+    latest = physical_plan(extract.run_latest_posts(spark, small_dir))
+    assert "partial_max" in latest
+    for job in (extract.run_top_posts, extract.run_hot_posts, classify.run_community_top_terms):
+        plan = physical_plan(job(spark, small_dir))
+        assert "WindowGroupLimit" in plan and "Partial" in plan, job.__name__
+    mentions = physical_plan(locate.run_mention_counts(spark, small_dir))
+    assert "partial_count" in mentions
+
+
+def test_skewed_input_gives_whole_results(spark):
+    """One community with a third of the rows and one post fetched many times."""
+    import datetime as dt
+
+    from postpulse.operators.listings import top_posts
+    from postpulse.operators.posts import latest_posts
+    from postpulse.sources.tables import SUBMISSIONS
+
+    t = dt.datetime(2025, 1, 1)
+    rows = [(f"h{i}", 1.0, "t", "b", i, 1, "hot", None, "p", "u", "top", None, t) for i in range(3000)]
+    rows += [(f"c{i}", 1.0, "t", "b", i, 1, f"c{i % 20}", None, "p", "u", "top", None, t) for i in range(6000)]
+    rows += [("copy", 1.0, "t", "b", 7, 1, "hot", None, "p", "u", "top", None, t)] * 2000
+    df = spark.createDataFrame(rows, SUBMISSIONS).repartition(8)
+    latest = latest_posts(df)
+    assert latest.count() == 9001
+    top = top_posts(latest, 5).groupBy("community").count().collect()
+    assert len(top) == 21 and all(r["count"] == 5 for r in top)
