@@ -116,40 +116,45 @@ def run_high_risk_rule_agreement(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def risk_classifier_pipeline(stop_words: list[str], num_features: int = 1 << 18):
-    """An MLlib pipeline: tokens, stop words, hashed term counts, IDF, multinomial logistic regression."""
+    """An MLlib pipeline: tokens, stop words, hashed term counts, IDF, multinomial logistic regression.
+
+    The label column holds the tier's index in :data:`TIERS`.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
+    from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
 
     return Pipeline(stages=[
-        StringIndexer(inputCol="majority_label", outputCol="label", stringOrderType="alphabetAsc",
-                      handleInvalid="skip"),
         RegexTokenizer(inputCol="full_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_']+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=stop_words),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=50, regParam=0.01),
-    ]), IndexToString
+    ])
+
+
+def _tier_array() -> Column:
+    return F.array(*[F.lit(t) for t in TIERS])
 
 
 def train_risk_classifier(posts: DataFrame, labels: DataFrame, stop_words: list[str]):
     """Fit the tier model on posts with a majority label; returns the fitted pipeline."""
-    pipeline, _ = risk_classifier_pipeline(stop_words)
-    train = posts.join(labels, posts["id"] == labels["post_id"], "inner").select("id", "full_text", "majority_label")
-    return pipeline.fit(train)
+    train = (posts.join(labels, posts["id"] == labels["post_id"], "inner")
+             .select("id", "full_text",
+                     (F.array_position(_tier_array(), F.col("majority_label")) - 1).cast("double").alias("label"))
+             .filter(F.col("label") >= 0))
+    return risk_classifier_pipeline(stop_words).fit(train)
 
 
 def predict_risk(model, posts: DataFrame) -> DataFrame:
     """``(id, predicted_risk, confidence)`` for every post."""
     from pyspark.ml.functions import vector_to_array
 
-    labels = model.stages[0].labels
-    scored = model.transform(posts.select("id", "full_text").withColumn("majority_label", F.lit(TIERS[0])))
-    names = F.array(*[F.lit(x) for x in labels])
+    scored = model.transform(posts.select("id", "full_text"))
     return scored.select(
         "id",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_risk"),
+        F.element_at(_tier_array(), F.col("prediction").cast("int") + 1).alias("predicted_risk"),
         F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
