@@ -142,7 +142,9 @@ def complete_statistics(stats: DataFrame, requested: DataFrame, key: str = "key"
 def community_statistics(flagged: DataFrame, keywords: Sequence[str], group: Column | None = None,
                          name: str = "community", first_seen: str | None = None) -> DataFrame:
     """Totals, rates and leading keywords per community in one table."""
-    totals = community_totals(flagged, group, name)
-    rates = community_rates(totals, name)
+    found = F.col("total_posts_found")
+    totals = (community_totals(flagged, group, name)
+              .withColumn("engagement_rate", engagement_rate(F.col("total_likes"), F.col("total_comments"), found))
+              .withColumn("relevance_rate", relevance_rate(F.col("relevant_posts"), found)))
     leaders = keyword_leaders(flagged, keywords, 5, group, name, first_seen)
-    return totals.join(rates, name).join(leaders, name)
+    return totals.join(leaders, name)
