@@ -33,14 +33,17 @@ class Located:
     markers: DataFrame        # top 10 names that were geocoded
 
 
-def locate(posts: DataFrame, gazetteer: DataFrame, term_lists: DataFrame, id_col: str = "id",
-           title: str = "title", body: str = "selftext", likes: str = "score",
-           comments: str = "num_comments") -> Located:
-    """Run the locate stage over posts with a unique ``id_col``."""
-    generic = ordered_terms(term_lists, GENERIC_PLACE)
+def weighted_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id", title: str = "title",
+                      body: str = "selftext", likes: str = "score", comments: str = "num_comments") -> DataFrame:
+    """``(id, position, location, weight)``: gazetteer mentions with their post's engagement weight."""
     weighted = posts.select(id_col, full_text(title, body).alias("_text"),
                             engagement_weight(likes, comments).alias("weight"))
-    mentions = place_mentions(weighted, gazetteer, F.col("_text"), id_col, keep=("weight",))
+    return place_mentions(weighted, gazetteer, F.col("_text"), id_col, keep=("weight",))
+
+
+def tables_from_mentions(mentions: DataFrame, gazetteer: DataFrame, generic: list[str],
+                         id_col: str = "id") -> Located:
+    """Counts, geocoding, heat points, report, centre, top names and markers from a mention table."""
     counts = mention_counts(mentions)
     geocoded = geocode_places(drop_generic_places(distinct_places(mentions), generic), gazetteer)
     points = heat_points(mentions, geocoded, id_col)
@@ -50,6 +53,14 @@ def locate(posts: DataFrame, gazetteer: DataFrame, term_lists: DataFrame, id_col
         top=top_locations(counts, 5), markers=map_markers(counts, geocoded, 10))
 
 
+def locate(posts: DataFrame, gazetteer: DataFrame, term_lists: DataFrame, id_col: str = "id",
+           title: str = "title", body: str = "selftext", likes: str = "score",
+           comments: str = "num_comments") -> Located:
+    """Run the locate stage over posts with a unique ``id_col``."""
+    mentions = weighted_mentions(posts, gazetteer, id_col, title, body, likes, comments)
+    return tables_from_mentions(mentions, gazetteer, ordered_terms(term_lists, GENERIC_PLACE), id_col)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder (all current posts).
 # ---------------------------------------------------------------------------

@@ -20,11 +20,12 @@ from postpulse.operators.posts import latest_posts
 from postpulse.operators.summaries import label_counts, tier_crosstab
 from postpulse.plans.classify import classify
 from postpulse.plans.extract import extract
-from postpulse.plans.locate import locate
+from postpulse.plans.locate import Located, tables_from_mentions, weighted_mentions
 from postpulse.session import fresh_folder
 from postpulse.sources.files import (read_posts_file, read_table_file, write_classified, write_report,
                                      write_table)
 from postpulse.sources.tables import POSTS, Tables
+from postpulse.sources.terms import GENERIC_PLACE, ordered_terms
 
 
 def run_stamp() -> str:
@@ -75,13 +76,16 @@ def write_summaries(summaries: dict[str, DataFrame], out_dir: str, stamp: str) -
         write_report(df, f"{out_dir}/{name}_{stamp}.csv")
 
 
-def locate_stage(spark: SparkSession, data_dir: str, posts: DataFrame, out_dir: str):
-    """Locate places in extracted posts and write the report, heat points, centre, top names, markers."""
+def locate_stage(spark: SparkSession, data_dir: str, posts: DataFrame, out_dir: str) -> Located:
+    """Locate places in extracted posts and write the report, heat points, centre, top names, markers.
+
+    The mention table feeds every output, so it is written once and read back.
+    """
     t = Tables(spark, data_dir)
-    located = locate(posts, t.gazetteer, t.term_lists, id_col="post_id", title="title", body="content",
-                     likes="likes", comments="comments")
-    mentions = materialize(located.mentions, f"{out_dir}/mentions.parquet")
-    located = locate_from_mentions(spark, data_dir, mentions)
+    mentions = materialize(weighted_mentions(posts, t.gazetteer, id_col="post_id", title="title", body="content",
+                                             likes="likes", comments="comments"),
+                           f"{out_dir}/mentions.parquet")
+    located = tables_from_mentions(mentions, t.gazetteer, ordered_terms(t.term_lists, GENERIC_PLACE), "post_id")
     write_report(located.report, f"{out_dir}/location_report.csv")
     write_table(located.points, f"{out_dir}/heat_points.csv", "csv")
     write_report(located.center, f"{out_dir}/map_center.csv")
@@ -90,24 +94,6 @@ def locate_stage(spark: SparkSession, data_dir: str, posts: DataFrame, out_dir:
     return located
 
 
-def locate_from_mentions(spark: SparkSession, data_dir: str, mentions: DataFrame):
-    """Locate tables from an already materialised mention table ``(post_id, position, location, weight)``."""
-    from postpulse.operators.places import (distinct_places, drop_generic_places, geocode_places, heat_points,
-                                            location_report, map_center, map_markers, mention_counts,
-                                            top_locations)
-    from postpulse.plans.locate import Located
-    from postpulse.sources.terms import GENERIC_PLACE, ordered_terms
-
-    t = Tables(spark, data_dir)
-    counts = mention_counts(mentions)
-    geocoded = geocode_places(drop_generic_places(distinct_places(mentions),
-                                                  ordered_terms(t.term_lists, GENERIC_PLACE)), t.gazetteer)
-    points = heat_points(mentions, geocoded, "post_id")
-    return Located(mentions=mentions, counts=counts, geocoded=geocoded, points=points,
-                   report=location_report(counts, geocoded), center=map_center(points),
-                   top=top_locations(counts, 5), markers=map_markers(counts, geocoded, 10))
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a data folder.
 # ---------------------------------------------------------------------------
