@@ -41,7 +41,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import WS
+from postpulse.functions.text import NON_WS
 from postpulse.operators.common import BROADCAST_MAX_ROWS
 
 # Constants of the method (VADER's published values).
@@ -82,10 +82,10 @@ def _count_char(text: Column, ch: str) -> Column:
 
 def tokens(text: Column) -> Column:
     """The scorer's tokens: white-space split, edge punctuation stripped, length > 1."""
-    pieces = F.filter(F.split(text, f"{WS}+"), lambda t: t != F.lit(""))
-    stripped = F.transform(pieces, lambda t: F.when(
-        F.length(F.regexp_replace(t, f"^{PUNCT}+|{PUNCT}+$", "")) <= 2, t)
-        .otherwise(F.regexp_replace(t, f"^{PUNCT}+|{PUNCT}+$", "")))
+    pieces = F.regexp_extract_all(text, F.lit(f"{NON_WS}+"), 0)
+    cores = F.transform(pieces, lambda t: F.struct(
+        t.alias("t"), F.regexp_replace(t, f"^{PUNCT}+|{PUNCT}+$", "").alias("core")))
+    stripped = F.transform(cores, lambda c: F.when(F.length(c["core"]) <= 2, c["t"]).otherwise(c["core"]))
     return F.filter(stripped, lambda t: F.length(t) > 1)
 
 
