@@ -128,6 +128,21 @@ def run_daily_risk_tier_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
+def run_community_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and ISO week (Monday, UTC): posts, mean compound score and share of Negative posts."""
+    t = Tables(spark, data_dir)
+    posts = latest_posts(t.submissions).filter(F.col("created_utc").isNotNull())
+    scored = score_sentiment(posts.select("id", "subreddit", "created_utc", "title", "selftext"),
+                             t.lexicon, t.modifiers, full_text())
+    day = F.date_from_unix_date(F.floor(F.col("created_utc") / 86400).cast("int"))
+    week = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    negative = label_sentiment("compound_score") == F.lit("Negative")
+    return (scored.groupBy(community_key("subreddit").alias("community"), week.alias("week"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.round(F.avg("compound_score"), 4).alias("mean_compound"),
+                 F.round(F.count_if(negative) / F.count(F.lit(1)), 4).alias("negative_share")))
+
+
 def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     posts = latest_posts(t.submissions)
