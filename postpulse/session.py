@@ -37,14 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; jobs write their
-    intermediate tables and outputs below it.  Only when the setting is absent
-    (a local session, a test) is a private folder created and registered.
+    intermediate tables and outputs below it.  A local session without the
+    setting gets a private folder; on a cluster its absence is an error, since
+    each executor would write to its own disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="postpulse-ckpt-")
-        sc.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="postpulse-ckpt-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
