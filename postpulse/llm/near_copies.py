@@ -174,6 +174,18 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 85) -> DataF
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
+    """``docs`` with all its columns, reduced to one document of each near-copy group.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    groups = staged(near_copy_groups(docs, size, percent), "groups")
+    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = staged(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def run_near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups of every document at a similarity of 0.85."""
     return near_copy_groups(read(spark, data_dir, "documents"))

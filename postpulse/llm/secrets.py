@@ -60,17 +60,17 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     ``spans`` lists them by start and kind: ``kind``, ``start``, ``end`` (code points,
     end exclusive), ``repositories`` and ``owners`` that hold the value, and
     ``live``: whether fewer than ``example_owners`` do.  ``row`` numbers the rows in
-    this result.  Null texts are empty; rows with a null owner or repository
+    this result; ``text_key`` is a hash of the text.  Null texts are empty; rows with a null owner or repository
     don't add to its count.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*(find_spans(text, kind, k, *rule) for k, (kind, rule) in enumerate(PATTERNS.items())))
     mixed = F.filter(find_spans(text, MIXED[0], len(PATTERNS), *MIXED[1]), lambda s: text.substr(
         s["start"] + 1, s["end"] - s["start"]).rlike("[A-Za-z].*[0-9]|[0-9].*[A-Za-z]"))
-    found = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"),
                         base.alias("base"), mixed.alias("mixed"))
     alone = F.filter("mixed", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    found = staged(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner",
+    found = staged(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key", "repository", "owner",
                                 F.concat("base", alone).alias("spans")), "secret-candidates")
     each = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
     held = each.groupBy(F.col("span.value").alias("value")).agg(
@@ -80,7 +80,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     listed = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         "span.start", "span.kind_order", "span.kind", "span.end", "repositories", "owners", "live"))).alias("spans"))
     empty = F.array().cast(listed.schema["spans"].dataType)
-    return found.select("row", "doc_id").join(listed, "row", "left").withColumn("spans", F.coalesce("spans", empty))
+    return found.select("row", "doc_id", "text_key").join(listed, "row", "left").withColumn("spans", F.coalesce("spans", empty))
 
 
 def secret_digest(secrets: DataFrame) -> DataFrame:
@@ -105,6 +105,18 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
         s["out"], text.substr(s["at"] + 1, F.length(text))))).otherwise(text)
 
 
+def redact_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+    """``docs`` with live secrets replaced in ``text``; all rows and columns stay, and ``n_chars``, if there, is kept true."""
+    live = (find_secrets(docs, repository, owner).where(F.exists("spans", lambda s: s["live"]))
+            .select(F.col("doc_id").alias("secret_id"), "text_key", "spans").dropDuplicates(["secret_id", "text_key"]))
+    live = staged(live, "live-secrets")
+    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64("text") == F.col("text_key")), "left")
+    text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    changed = {"text": text, "n_chars": F.when(F.col("spans").isNotNull(), F.length(text).cast("long")).otherwise(F.col("n_chars"))
+               if "n_chars" in docs.columns else None}
+    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+
+
 def run_find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document; a document is a repository and its source the owner."""
     return secret_digest(find_secrets(read(spark, data_dir, "documents")))

@@ -25,6 +25,8 @@ _LOWER_BITS = _BYTE_BITS.copy()
 _LOWER_BITS[65:91] = _BYTE_BITS[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Every byte of ASCII that is no letter; bytes of other scripts count as letters.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _PLACE_FACTORS = _RANDOM.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
@@ -58,11 +60,16 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a piece, and the words' offsets by row."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE,
+                letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a piece, and the words' offsets by row.
+
+    ``gaps`` marks the bytes between words; with ``letters``, only so many of a
+    word's first characters count.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~_IS_SPACE[data]
+    word = ~gaps[data]
     opens = word.copy()
     opens[1:] &= ~word[:-1]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
@@ -71,6 +78,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     closes[:-1] = word[:-1] & (~word[1:] | opens[1:])
     closes[-1] = word[-1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if letters:
+        first_bytes = (data & 0xC0) != 0x80
+        characters = np.append(np.flatnonzero(first_bytes), np.full(letters, len(data)))
+        ends = np.minimum(ends, characters[np.cumsum(first_bytes)[starts] - 1 + letters])
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LOWER_BITS[data] * powers(1, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers(-1, len(data))[starts])
