@@ -10,8 +10,8 @@ significant first, and a group of one leaves after the digit that isolates it:
    equal runs are repeated as a whole;
 3. the full window, for the few runs at the edges of repeated passages.
 
-Groups are counted by aggregates that start on the map side, so a passage in a
-third of all documents is no larger a task than any other.
+Equal runs are counted together before they are shuffled, so a passage in a
+third of all documents stays small.
 """
 
 from __future__ import annotations
@@ -20,38 +20,60 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postpulse.llm.common import read
+from postpulse.llm.common import read, staged
 from postpulse.llm.shingles import text_pieces
 from postpulse.llm.windows import HashedText, anchor_runs
 
 #: A document row's identity: its id (any number for null) and a hash of its text.
 KEY = ["doc_key", "text_key"]
-_KEY_FIELDS = [T.StructField(k, T.LongType(), False) for k in KEY]
+_KEY_FIELDS = [T.StructField("doc_key", T.LongType(), False), T.StructField("text_key", T.IntegerType(), False)]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("doc_id", F.lit(-1)).alias("doc_key"),
-                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+                       F.hash(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
 
 
-def _runs(docs: DataFrame, depth: int, anchor: int) -> DataFrame:
-    """All runs of windows: document, first and last start, hashes of anchor and span."""
+def _runs(docs: DataFrame, depth: int, anchor: int, distinct: bool = False) -> DataFrame:
+    """All runs of windows: document, first and last start, hashes of anchor and span.
+
+    ``distinct`` keeps one of equal runs that lie near each other in the input,
+    with their number ``n``, so that a frequent passage is small before any shuffle.
+    """
 
     def find(batches):
         for batch in batches:
             for first, _, data, offsets in text_pieces(batch["text"]):
-                runs = anchor_runs(data, offsets, depth, anchor)
+                runs, n = anchor_runs(data, offsets, depth, anchor), None
+                if distinct:
+                    _, chosen, n = np.unique(runs["span"], return_index=True, return_counts=True)
+                    runs = {k: v[chosen] for k, v in runs.items()}
                 rows = pa.array(runs["row"] + first)
                 yield pa.record_batch([*(batch[k].take(rows) for k in KEY), pa.array(runs["first"], pa.int32()),
                                        pa.array(runs["last"], pa.int32()), pa.array(runs["anchor"].view(np.int64)),
-                                       pa.array(runs["span"].view(np.int64))], [*KEY, "first", "last", "anchor", "span"])
+                                       pa.array(runs["span"].view(np.int64)),
+                                       pa.array(np.ones(len(rows), np.int64) if n is None else n)],
+                                      [*KEY, "first", "last", "anchor", "span", "n"])
 
     return docs.select(*KEY, "text").mapInArrow(
-        find, "doc_key long, text_key long, first int, last int, anchor long, span long")
+        find, "doc_key long, text_key int, first int, last int, anchor long, span long, n long")
+
+
+def _contexts(docs: DataFrame, depth: int, anchor: int) -> DataFrame:
+    """One of each set of equal runs that matters later, with the size ``n`` of the set.
+
+    ``edge`` marks sets that need their single windows compared: their anchor
+    also stands in another context, and one of these contexts occurs only once.
+    """
+    sets = (_runs(docs, depth, anchor, distinct=True).repartition("anchor").groupBy("anchor", "span")
+            .agg(F.sum("n").alias("n"), *(F.first(c).alias(c) for c in [*KEY, "first", "last"])))
+    same_anchor = Window.partitionBy("anchor")
+    edge = (F.count("*").over(same_anchor) > 1) & (F.min("n").over(same_anchor) == 1)
+    return sets.withColumn("edge", edge).where("edge or n > 1").drop("anchor")
 
 
 def _windows(texts: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
@@ -72,7 +94,7 @@ def _windows(texts: DataFrame, runs: DataFrame, depth: int) -> DataFrame:
                     "alone": pa.array(np.repeat(runs.field("alone").to_numpy(zero_copy_only=False), n))})
 
     return texts.join(wanted, KEY).select(*KEY, "size", "packed", "runs").mapInArrow(
-        split, "doc_key long, text_key long, start int, window long, alone boolean")
+        split, "doc_key long, text_key int, start int, window long, alone boolean")
 
 
 def remove_repeats(docs: DataFrame, depth: int = 400, anchor: int | None = None) -> DataFrame:
@@ -86,12 +108,9 @@ def remove_repeats(docs: DataFrame, depth: int = 400, anchor: int | None = None)
     also with a repeated or null id, are each other's copies.
     """
     docs = _keyed(docs)
-    runs = _runs(docs, depth, anchor or max(1, depth * 6 // 10))
-    contexts = runs.groupBy("anchor", "span").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in [*KEY, "first", "last"]))
-    # Runs that no other equals, whose anchor occurs elsewhere, and one of each set of equals to hold them against.
-    open_anchors = (contexts.groupBy("anchor").agg(F.count("*").alias("contexts"), F.min("n").alias("least"))
-                    .where("contexts > 1 and least = 1").select("anchor"))
-    edges = contexts.join(open_anchors, "anchor").select(*KEY, "first", "last", (F.col("n") == 1).alias("alone"))
+    anchor = anchor or max(1, depth * 6 // 10)
+    contexts = staged(_contexts(docs, depth, anchor), "contexts")
+    edges = contexts.where("edge").select(*KEY, "first", "last", (F.col("n") == 1).alias("alone"))
 
     schema = T.StructType([T.StructField("doc_id", T.LongType()), *_KEY_FIELDS, T.StructField("size", T.LongType()),
                            T.StructField("packed", T.BinaryType())])
@@ -107,7 +126,7 @@ def remove_repeats(docs: DataFrame, depth: int = 400, anchor: int | None = None)
     windows = _windows(texts, edges, depth)
     repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     single = windows.where("alone").join(repeated, "window").select(*KEY, "start", F.col("start").alias("last"))
-    whole = runs.join(contexts.where("n > 1").select("span"), "span").select(*KEY, F.col("first").alias("start"), "last")
+    whole = _runs(docs, depth, anchor).select(*KEY, "first", "last", "span").join(contexts.where("n > 1").select("span"), "span").select(*KEY, F.col("first").alias("start"), "last")
     marks = whole.union(single).groupBy(*KEY).agg(F.collect_list(F.struct("start", "last")).alias("marks"))
 
     def cut(batches):
