@@ -143,7 +143,8 @@ def similar_links(docs: DataFrame, classes: DataFrame, size: int, percent: int)
             yield pa.record_batch([*(batch[k] for k in [*TILE, "class_id"]), pa.array(found, pa.binary())],
                                   [*TILE, "class_id", "shingles"])
 
-    texts = candidates.join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
+    # Candidates grow with the corpus, so they are never broadcast, however few they are here.
+    texts = candidates.hint("merge").join(docs.select(F.col("doc_id").alias("class_id"), "text"), "class_id")
     full = texts.select(*TILE, "class_id", "text").mapInArrow(sets, keys + ", shingles binary")
     return by_group(full, TILE, lambda tile: linked_rows(tile, percent), "a long, b long")
 
