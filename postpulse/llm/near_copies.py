@@ -180,11 +180,10 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataF
 
     Of rows that repeat both id and text, one stays.
     """
-    groups = staged(near_copy_groups(docs, size, percent), "groups")
-    left = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = staged(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+    dropped = staged(near_copy_groups(docs, size, percent).where("not kept").select("doc_id").distinct(), "near-copies")
+    # One shuffle of the texts serves both steps.
+    single = docs.withColumn("_text_key", F.xxhash64("text")).repartition("doc_id").dropDuplicates(["doc_id", "_text_key"])
+    return single.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def redact_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "so
     live = (find_secrets(docs, repository, owner).where(F.exists("spans", lambda s: s["live"]))
             .select(F.col("doc_id").alias("secret_id"), "text_key", "spans").dropDuplicates(["secret_id", "text_key"]))
     live = staged(live, "live-secrets")
-    joined = docs.join(live, F.col("doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64("text") == F.col("text_key")), "left")
+    joined = docs.join(live.hint("merge"), F.col("doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64("text") == F.col("text_key")), "left")
     text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     changed = {"text": text, "n_chars": F.when(F.col("spans").isNotNull(), F.length(text).cast("long")).otherwise(F.col("n_chars"))
                if "n_chars" in docs.columns else None}
