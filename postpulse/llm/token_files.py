@@ -25,8 +25,6 @@ from postpulse.llm.common import read
 from postpulse.llm.tokens import encoder, vocabulary_path
 from postpulse.session import checkpoint_root
 
-REAL, LAST = 1, 2
-
 #: Sequences in a record batch of the file.
 BATCH_SEQUENCES = 512
 
@@ -41,9 +39,10 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
 class _SequenceFile:
     """Writes tokens as they come, one record batch of whole sequences at a time."""
 
-    def __init__(self, fs: pafs.FileSystem, path: str, length: int):
-        self.length = length
-        self.schema = pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+    def __init__(self, fs: pafs.FileSystem, path: str, length: int, kind: type):
+        self.length, self.kind = length, kind
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.bool_(), length),
+                                 "last": pa.list_(pa.bool_(), length)})
         self.sink = fs.open_output_stream(path)
         self.writer = pa.ipc.new_file(self.sink, self.schema)
         self.parts: list[bytes] = []
@@ -58,17 +57,16 @@ class _SequenceFile:
     def _write(self, sequences: int) -> None:
         ids = np.frombuffer(b"".join(self.parts), np.uint32)
         ends = np.cumsum([len(p) // 4 for p in self.parts]) - 1
-        mask = np.full(len(ids), REAL, np.uint8)
-        # A part is a document, but for the rest of one whose beginning is written already.
-        mask[ends] |= LAST
         size = sequences * self.length
-        padded_ids, padded_mask = np.zeros(size, np.uint32), np.zeros(size, np.uint8)
-        padded_ids[:len(ids[:size])], padded_mask[:len(mask[:size])] = ids[:size], mask[:size]
+        # A part is a document, or the rest of one whose beginning is written already.
+        columns = [np.zeros(size, kind) for kind in (self.kind, bool, bool)]
+        columns[0][:len(ids[:size])] = ids[:size]
+        columns[1][:len(ids)] = True
+        columns[2][ends[ends < size]] = True
         for at in range(0, sequences, BATCH_SEQUENCES):
             cut = slice(at * self.length, (at + BATCH_SEQUENCES) * self.length)
-            self.writer.write_batch(pa.record_batch([
-                pa.FixedSizeListArray.from_arrays(pa.array(padded_ids[cut]), self.length),
-                pa.FixedSizeListArray.from_arrays(pa.array(padded_mask[cut]), self.length)], schema=self.schema))
+            self.writer.write_batch(pa.record_batch([pa.FixedSizeListArray.from_arrays(pa.array(c[cut]), self.length) for c in columns],
+                                                    schema=self.schema))
         done = np.searchsorted(ends, size - 1, "right")
         rest = ids[size:]
         if len(rest):
@@ -100,13 +98,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
     def write(batches):
         fs, path = file_system(folder)
         stem = f"{path}/tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
-        ids_of, out, rows = encoder(tokenizer).encode, None, []
+        words, out, rows = encoder(tokenizer), None, []
+        kind = np.uint16 if max(words.whole.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 if out is None:
                     fs.create_dir(path, recursive=True)
-                    out = _SequenceFile(fs, f"{stem}.arrow", length)
-                ids = ids_of(text.as_py()) + end
+                    out = _SequenceFile(fs, f"{stem}.arrow", length, kind)
+                ids = words.encode(text.as_py()) + end
                 out.add(ids)
                 rows.append((doc_id, len(ids) // 4))
         if out is not None:
@@ -148,12 +147,13 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                 reader, at, begun, crc, out = open_sequences(fs, f"{file['path']}.arrow"), 0, 0, 0, []
                 for k in range(reader.num_record_batches):
                     sequences = reader.get_batch(k)
-                    ids, mask = (sequences[c].flatten().to_numpy() for c in ("ids", "mask"))
+                    ids = sequences["ids"].flatten().to_numpy().astype(np.uint32)
+                    mask, ends = (sequences[c].flatten().to_numpy(zero_copy_only=False) for c in ("mask", "last"))
                     last = 0
-                    for stop in (np.flatnonzero(mask & LAST) + 1).tolist():
+                    for stop in (np.flatnonzero(ends) + 1).tolist():
                         out.append((begun, at + stop - begun, zlib.crc32(ids[last:stop], crc)))
                         begun, last, crc = at + stop, stop, 0
-                    crc = zlib.crc32(ids[last:int((mask & REAL).sum())], crc)
+                    crc = zlib.crc32(ids[last:int(mask.sum())], crc)
                     at += len(ids)
                 if len(out) != len(doc_ids):
                     raise ValueError(f"{file['path']} marks {len(out)} documents and lists {len(doc_ids)}")
