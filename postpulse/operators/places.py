@@ -149,7 +149,7 @@ def geocode_places(names: DataFrame, gazetteer: DataFrame) -> DataFrame:
                                 "latitude", "longitude", "full_address")).alias("b"))
             .select("lkey", "b.place_id", "b.latitude", "b.longitude", "b.full_address"))
     return (names.withColumn("lkey", F.lower("location"))
-            .join(bounded_broadcast(best), "lkey", "inner")
+            .join(best, "lkey", "inner")
             .select("location", "place_id", "latitude", "longitude", "full_address"))
 
 

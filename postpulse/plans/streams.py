@@ -17,29 +17,29 @@ from postpulse.sources.tables import Tables
 from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
 from postpulse.streaming import incremental as inc
 
-#: Only the fetched-row files of a data folder form the stream.
-SUBMISSION_FILES = "submissions*.parquet"
+
+def fetched_rows(data_dir: str) -> str:
+    """Path of the fetched rows as a stream source, whether the table is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/submissions.parquet*"
 
 
 def run_resume_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inc.resume_extract(spark, data_dir, fresh_folder(spark, "stream"), glob=SUBMISSION_FILES)
+    return inc.resume_extract(spark, fetched_rows(data_dir), fresh_folder(spark, "stream"))
 
 
 def run_stream_community_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     keywords = ordered_terms(Tables(spark, data_dir).term_lists, KEYWORD)
-    return inc.stream_community_stats(spark, data_dir, fresh_folder(spark, "stream"), keywords,
-                                      glob=SUBMISSION_FILES)
+    return inc.stream_community_stats(spark, fetched_rows(data_dir), fresh_folder(spark, "stream"), keywords)
 
 
 def run_stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     high = ordered_terms(Tables(spark, data_dir).term_lists, HIGH_RISK)
-    return inc.stream_high_risk_alerts(spark, data_dir, fresh_folder(spark, "stream"), high, glob=SUBMISSION_FILES)
+    return inc.stream_high_risk_alerts(spark, fetched_rows(data_dir), fresh_folder(spark, "stream"), high)
 
 
 def run_stream_hourly_relevant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     keywords = ordered_terms(Tables(spark, data_dir).term_lists, KEYWORD)
-    return inc.stream_hourly_relevant_counts(spark, data_dir, fresh_folder(spark, "stream"), keywords,
-                                             glob=SUBMISSION_FILES)
+    return inc.stream_hourly_relevant_counts(spark, fetched_rows(data_dir), fresh_folder(spark, "stream"), keywords)
 
 
 def run_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +49,4 @@ def run_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab, _, _ = tfidf_tables(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP))
     vocab.write.parquet(f"{state}/vocabulary.parquet")
     vocabulary = spark.read.parquet(f"{state}/vocabulary.parquet")
-    return inc.stream_classify(spark, data_dir, state, t.term_lists, t.lexicon, t.modifiers, vocabulary,
-                               glob=SUBMISSION_FILES)
+    return inc.stream_classify(spark, fetched_rows(data_dir), state, t.term_lists, t.lexicon, t.modifiers, vocabulary)

@@ -47,8 +47,12 @@ def parse_dump_lines(dump_lines: DataFrame) -> DataFrame:
                        F.variant_get(v, "$.created_utc", "double")).alias("created_utc"))
     for name in INTEGER_FIELDS:
         cols.append(F.when(_json_type(v, name) == "BIGINT", F.variant_get(v, f"$.{name}", "bigint")).alias(name))
-    valid = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & (_json_type(v, "id") == "STRING"))
-    return parsed.select("dump_file", "line_no", "body", valid.alias("valid"),
+    # The parser ignores what follows the first value; inside brackets and inside braces it can't.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"x":'), "body", F.lit("}")))
+    alone = listed.isNotNull() & named.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    valid = alone & F.schema_of_variant(v).startswith("OBJECT") & (_json_type(v, "id") == "STRING")
+    return parsed.select("dump_file", "line_no", "body", F.coalesce(valid, F.lit(False)).alias("valid"),
                          _json_type(v, "author").alias("author_type"), *cols)
 
 

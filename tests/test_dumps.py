@@ -38,3 +38,13 @@ def test_repair_defaults_and_flag(spark):
     assert (b.author, b.score, b.title, b.selftext, b.repaired) == ("unknown", 0, "unknown", "", True)
     d = got["d"]
     assert (d.author, d.created_utc, d.repaired) == ("[deleted]", 1735689600.0, True)
+
+
+def test_every_line_lands_in_exactly_one_table(spark):
+    # Made-up lines: only the first is one JSON object with a string id.
+    bodies = ['{"id":"ok"}', '{"title":"no id"}', '{"id":"a"} trailing', '{"id":"b"}{"id":"c"}', '{"id":"d"},{"id":"e"}',
+              '{"id":"f"}],[{"id":"g"}', '{"id":"h"},"y":{"b":1}', "", "[]", '{"id":7}', None]
+    lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "dump_file string, line_no long, body string")
+    records, quarantine = ingest_dump_lines(lines)
+    assert [r.line_no for r in records.collect()] == [0]
+    assert sorted(r.line_no for r in quarantine.collect()) == list(range(1, len(bodies)))

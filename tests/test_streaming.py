@@ -135,3 +135,13 @@ def test_replayed_batches_do_not_count_twice(spark, small_dir, source):
     alerts = rows(inc.stream_high_risk_alerts(spark, folder, alert_state, ordered_terms(terms, HIGH_RISK)))
     duplicate_attempt(os.path.join(alert_state, "alert_updates"))
     assert rows(inc.current_alerts(spark, alert_state)) == alerts
+
+
+def test_streams_read_a_table_of_part_files(spark, small_dir, tmp_path):
+    from postpulse.plans import streams
+
+    spark.read.parquet(f"{small_dir}/submissions.parquet").repartition(3).write.parquet(str(tmp_path / "submissions.parquet"))
+    spark.read.parquet(f"{small_dir}/term_lists.parquet").write.parquet(str(tmp_path / "term_lists.parquet"))
+    for job in (streams.run_stream_high_risk_alerts, streams.run_stream_community_stats):
+        one = sorted(map(str, job(spark, small_dir).collect()))
+        assert one and one == sorted(map(str, job(spark, str(tmp_path)).collect()))
