@@ -108,21 +108,9 @@ def matched_terms(lower_text: Column | str, terms: Sequence[str]) -> Column:
     text = _col(lower_text)
     if not terms:
         return F.array().cast("array<string>")
-    hits = F.array(*[F.when(text.contains(F.lit(t)), F.lit(t)) for t in terms])
-    # array_except with [null] drops the misses and keeps list order; unlike a
-    # filter lambda it stays inside whole-stage code generation.
-    return F.array_except(hits, F.array(F.lit(None).cast("string")))
-
-
-def any_term(lower_text: Column | str, terms: Sequence[str]) -> Column:
-    """True when ``lower_text`` contains any of the terms (short-circuit OR)."""
-    text = _col(lower_text)
-    if not terms:
-        return F.lit(False)
-    cond = text.contains(F.lit(terms[0]))
-    for t in terms[1:]:
-        cond = cond | text.contains(F.lit(t))
-    return cond
+    # One literal list, whatever its length; the text is bound once, not computed again for each term.
+    listed = F.array(*[F.lit(t) for t in dict.fromkeys(terms)])
+    return F.transform(F.array(text), lambda x: F.filter(listed, lambda t: x.contains(t)))[0]
 
 
 def community_key(c: Column | str = "subreddit") -> Column:

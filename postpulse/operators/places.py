@@ -10,10 +10,9 @@ since everything downstream reads only those columns.
 
 Execution: each token's look-ahead window comes from shifted copies of the
 post's token and separator arrays, zipped before exploding (so exploded rows
-stay small however long the text); tokens are inner-joined to the broadcast
-set of first tokens of gazetteer
-names, n-grams are generated only from those starts, and matched against the
-broadcast name set.  Containment is a running maximum over the post's
+stay small however long the text); tokens are inner-joined to the set of
+first tokens of gazetteer names, n-grams are generated only from those
+starts, and matched against the name set.  Containment is a running maximum over the post's
 candidates, a window partitioned by post id that the post partitioning
 already satisfies.
 """
@@ -25,8 +24,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.common import BROADCAST_MAX_ROWS, bounded_broadcast
-
 TOKEN_CHAR = r"[\p{L}\p{N}]"
 TOKEN = r"[\p{L}\p{N}]+"
 SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -51,17 +48,12 @@ def place_mentions(posts: DataFrame, gazetteer: DataFrame, text: Column, id_col:
     a unique ``id_col``.
     """
     names = gazetteer_names(gazetteer)
-    bounds = names.agg(F.max("n_tokens").alias("longest"), F.count(F.lit(1)).alias("n")).first()
-    longest = bounds["longest"] or 0
+    longest = names.agg(F.max("n_tokens")).first()[0] or 0
     if longest == 0:
         return posts.select(F.col(id_col), *keep, F.lit(None).cast("int").alias("position"),
                             F.lit(None).cast("string").alias("location")).filter(F.lit(False))
-    # Both look-up tables are at most one row per gazetteer name.
-    small = bounds["n"] <= BROADCAST_MAX_ROWS
     starts = names.groupBy("first").agg(F.max("n_tokens").alias("max_len"))
     keys = names.select("key")
-    if small:
-        starts, keys = F.broadcast(starts), F.broadcast(keys)
 
     # Tokens and the separator runs between them, each from one regex scan of
     # the text; the look-ahead window of every token is a set of shifted
@@ -135,22 +127,27 @@ def drop_generic_places(names: DataFrame, generic: Sequence[str]) -> DataFrame:
     return names.filter(~F.lower("location").isin(*sorted(set(generic))))
 
 
+def places_by_name(gazetteer: DataFrame) -> DataFrame:
+    """The place each lower-cased name stands for: ``lkey``, ``place_id``, coordinates and address."""
+    return (gazetteer.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+            .groupBy(F.lower("name").alias("lkey"))
+            .agg(F.max(F.struct("importance", (-F.col("place_id")).alias("neg_id"), "place_id",
+                                "latitude", "longitude", "full_address")).alias("b"))
+            .select("lkey", "b.place_id", "b.latitude", "b.longitude", "b.full_address"))
+
+
 def geocode_places(names: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """``(location, place_id, latitude, longitude, full_address)``: one place per name.
+    """``names`` (any table with a ``location``) with ``place_id``, ``latitude``, ``longitude``, ``full_address``.
 
-    Candidates are gazetteer rows with coordinates whose lower-cased name
+    A name's place depends on the name alone, so mentions and counts are
+    geocoded as they are, without a table of distinct names.  Candidates are gazetteer rows with coordinates whose lower-cased name
     equals the lower-cased mention; the highest importance wins, then the
     lowest place_id.  Names differing only in case resolve alike but stay
-    separate rows; a name never yields two rows.
+    separate rows; a row never yields two.
     """
-    best = (gazetteer.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-            .groupBy(F.lower("name").alias("lkey"))
-            .agg(F.max(F.struct("importance", (-F.col("place_id")).alias("neg_id"), "place_id",
-                                "latitude", "longitude", "full_address")).alias("b"))
-            .select("lkey", "b.place_id", "b.latitude", "b.longitude", "b.full_address"))
     return (names.withColumn("lkey", F.lower("location"))
-            .join(best, "lkey", "inner")
-            .select("location", "place_id", "latitude", "longitude", "full_address"))
+            .join(places_by_name(gazetteer), "lkey", "inner")
+            .select(*names.columns, "place_id", "latitude", "longitude", "full_address"))
 
 
 def mention_counts(mentions: DataFrame) -> DataFrame:
@@ -170,27 +167,22 @@ def engagement_weight(likes: Column | str = "score", comments: Column | str = "n
     return F.lit(1.0) + lterm + cterm
 
 
-def heat_points(weighted_mentions: DataFrame, geocoded: DataFrame, id_col: str = "id") -> DataFrame:
+def heat_points(located_mentions: DataFrame, id_col: str = "id") -> DataFrame:
     """``(id, position, latitude, longitude, weight)``: one point per geocoded mention.
 
-    ``weighted_mentions`` carries each mention's post ``weight``.  Repeats in a
-    post each give a point at the post's full weight.  The geocoded names are
-    derived from the data, so no static bound exists; adaptive execution
-    measures the materialised side at run time and broadcasts it when small,
-    keeping a shuffle join (with skew splitting) otherwise.
+    ``located_mentions`` are geocoded mentions with their post's ``weight``.
+    Repeats in a post each give a point at the post's full weight.
     """
-    geo = geocoded.select("location", "latitude", "longitude")
-    return weighted_mentions.join(geo, "location", "inner").select(
-        id_col, "position", "latitude", "longitude", "weight")
+    return located_mentions.select(id_col, "position", "latitude", "longitude", "weight")
 
 
-def location_report(counts: DataFrame, geocoded: DataFrame, min_mentions: int = 1) -> DataFrame:
+def location_report(located_counts: DataFrame, min_mentions: int = 1) -> DataFrame:
     """Geocoded names with mentions and place, most mentioned first, then by name.
 
     ``min_mentions`` above 1 suppresses rarely mentioned places, which in
     published aggregates could point at individual posters.
     """
-    return (counts.filter(F.col("mentions") >= min_mentions).join(geocoded, "location", "inner")
+    return (located_counts.filter(F.col("mentions") >= min_mentions)
             .select("location", "mentions", "latitude", "longitude", "full_address")
             .orderBy(F.col("mentions").desc(), F.col("location").asc()))
 
@@ -206,9 +198,9 @@ def top_locations(counts: DataFrame, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(w).alias("location_rank"), "location", "mentions")
 
 
-def map_markers(counts: DataFrame, geocoded: DataFrame, n: int = 10) -> DataFrame:
+def map_markers(counts: DataFrame, gazetteer: DataFrame, generic: Sequence[str], n: int = 10) -> DataFrame:
     """The top ``n`` names, then only those geocoded; dropped names are not replaced."""
-    return (top_locations(counts, n).join(geocoded.select("location", "latitude", "longitude"), "location")
+    return (geocode_places(drop_generic_places(top_locations(counts, n), generic), gazetteer)
             .select("location_rank", "location", "mentions", "latitude", "longitude")
             .orderBy("location_rank"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,11 @@ from postpulse.functions.text import text_or_empty
 from postpulse.sources.tables import LISTING_COLUMNS, SUBMISSIONS
 
 
-def latest_posts(submissions: DataFrame) -> DataFrame:
+#: Columns of a fetched row that hold post text.
+TEXT_COLUMNS = ("title", "selftext")
+
+
+def latest_posts(submissions: DataFrame, text: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row per post id: the fetch with the latest ``fetched_at`` wins.
 
     Ties on ``fetched_at`` go to the most ``num_comments``, then the highest
@@ -24,17 +30,22 @@ def latest_posts(submissions: DataFrame) -> DataFrame:
     Rows without an id are not posts and are dropped; filtering them here
     (rather than letting joins infer the filter on one side only) keeps every
     use of the result on one identical shuffle, which Spark then reuses.
+
+    Text closes the order, so without ``text`` the same fetch wins and neither
+    title nor body is read.  ``keep`` names further columns whose value depends
+    on the id alone.
     """
-    cols = [f.name for f in SUBMISSIONS.fields]
-    rest = [c for c in cols if c not in ("fetched_at", "num_comments", "score", "id")]
+    cols = [f.name for f in SUBMISSIONS.fields if text or f.name not in TEXT_COLUMNS]
+    rest = [c for c in cols if c not in ("fetched_at", "num_comments", "score", "id", *TEXT_COLUMNS)]
+    rest += [c for c in TEXT_COLUMNS if text]
     winner = F.max(F.struct(
         F.col("fetched_at").alias("k_fetched_at"),
         F.col("num_comments").alias("k_num_comments"),
         F.col("score").alias("k_score"),
         *[F.col(c).alias(f"k_{c}") for c in rest],
     )).alias("w")
-    agg = submissions.select(*cols).filter(F.col("id").isNotNull()).groupBy("id").agg(winner)
-    return agg.select("id", *[F.col(f"w.k_{c}").alias(c) for c in cols if c != "id"])
+    agg = submissions.select(*cols, *keep).filter(F.col("id").isNotNull()).groupBy("id", *keep).agg(winner)
+    return agg.select("id", *[F.col(f"w.k_{c}").alias(c) for c in cols if c != "id"], *keep)
 
 
 def normalized_columns() -> list:

@@ -42,7 +42,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import NON_WS
-from postpulse.operators.common import BROADCAST_MAX_ROWS
 
 # Constants of the method (VADER's published values).
 BOOST = 0.293           # booster / dampener increment
@@ -57,9 +56,6 @@ ALPHA = 15.0            # compound normalisation constant
 
 PUNCT = r"[!-/:-@\[-`{-~]"
 
-#: Lexicons up to this size also filter tokens inside each post before exploding.
-HIT_FILTER_MAX_TOKENS = 100_000
-
 POSITIVE = "Positive"
 NEGATIVE = "Negative"
 NEUTRAL = "Neutral"
@@ -105,17 +101,6 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     ``posts`` must have a unique ``id_col``.
     """
     dictionary = sentiment_dictionary(lexicon, modifiers)
-    # The dictionary has at most one row per lexicon or modifier token.
-    n_lexicon = lexicon.limit(BROADCAST_MAX_ROWS + 1).count()
-    if n_lexicon + modifiers.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        dictionary = F.broadcast(dictionary)
-    # A lexicon of bounded size also becomes a hash set that drops tokens
-    # which cannot score before they are exploded into rows.
-    scoring = None
-    if n_lexicon <= HIT_FILTER_MAX_TOKENS:
-        scoring = sorted(r["key"] for r in lexicon.select(F.lower("token").alias("key")).distinct()
-                         .limit(HIT_FILTER_MAX_TOKENS + 1).collect())
-
     # Each array is computed once per post; the neighbour arrays are shifted
     # copies zipped element-wise, so no lambda reads a whole outer array and
     # the work stays linear in the number of tokens.  The post's own columns
@@ -150,10 +135,7 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
              F.arrays_zip("tl", "up", "p1", "p2", "p3", "u1", "u2", "u3", "n1", "i").alias("ctx"))
 
     per_post = ctx.select(*cols, "_id", "n_tokens", "emphasis")
-    hits_only = F.col("ctx")
-    if scoring:
-        hits_only = F.filter("ctx", lambda c: c["tl"].isin(*scoring))
-    tok_rows = (ctx.select("_id", "cap_diff", "but_i", F.explode_outer(hits_only).alias("c"))
+    tok_rows = (ctx.select("_id", "cap_diff", "but_i", F.explode_outer("ctx").alias("c"))
                 .filter(F.col("c").isNotNull())
                 .select("_id", "cap_diff", "but_i", "c.*"))
 

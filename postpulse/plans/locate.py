@@ -11,7 +11,8 @@ from postpulse.functions.text import community_key, full_text
 from postpulse.operators.places import (distinct_places, drop_generic_places, engagement_weight,
                                         format_locations, geocode_places, heat_grid, heat_points,
                                         location_report, map_center, map_markers, mention_counts,
-                                        place_mentions, split_locations, top_locations)
+                                        place_mentions, places_by_name, split_locations,
+                                        top_locations)
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.relevance import flag_relevant
 from postpulse.operators.risk import TIERS, count_risk_terms
@@ -29,8 +30,8 @@ class Located:
     points: DataFrame         # (id, position, latitude, longitude, weight)
     report: DataFrame         # location report, ordered
     center: DataFrame         # (latitude, longitude), at most one row
-    top: DataFrame            # top 5 names
-    markers: DataFrame        # top 10 names that were geocoded
+    top: DataFrame            # most mentioned names
+    markers: DataFrame        # most mentioned names that were geocoded
 
 
 def weighted_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id", title: str = "title",
@@ -41,24 +42,26 @@ def weighted_mentions(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id"
     return place_mentions(weighted, gazetteer, F.col("_text"), id_col, keep=("weight",))
 
 
-def tables_from_mentions(mentions: DataFrame, gazetteer: DataFrame, generic: list[str],
-                         id_col: str = "id") -> Located:
-    """Counts, geocoding, heat points, report, centre, top names and markers from a mention table."""
+def tables_from_mentions(mentions: DataFrame, gazetteer: DataFrame, generic: list[str], id_col: str = "id",
+                         n_top: int = 5, n_markers: int = 10) -> Located:
+    """Counts, geocoding, heat points, report, centre, top names and markers, each from one pass over the mentions."""
+    def geocoded(names: DataFrame) -> DataFrame:
+        return geocode_places(drop_generic_places(names, generic), gazetteer)
+
     counts = mention_counts(mentions)
-    geocoded = geocode_places(drop_generic_places(distinct_places(mentions), generic), gazetteer)
-    points = heat_points(mentions, geocoded, id_col)
+    points = heat_points(geocoded(mentions), id_col)
     return Located(
-        mentions=mentions, counts=counts, geocoded=geocoded, points=points,
-        report=location_report(counts, geocoded), center=map_center(points),
-        top=top_locations(counts, 5), markers=map_markers(counts, geocoded, 10))
+        mentions=mentions, counts=counts, geocoded=geocoded(distinct_places(mentions)), points=points,
+        report=location_report(geocoded(counts)), center=map_center(points),
+        top=top_locations(counts, n_top), markers=map_markers(counts, gazetteer, generic, n_markers))
 
 
 def locate(posts: DataFrame, gazetteer: DataFrame, term_lists: DataFrame, id_col: str = "id",
            title: str = "title", body: str = "selftext", likes: str = "score",
-           comments: str = "num_comments") -> Located:
-    """Run the locate stage over posts with a unique ``id_col``."""
+           comments: str = "num_comments", n_top: int = 5, n_markers: int = 10) -> Located:
+    """Run the locate stage over posts with a unique ``id_col``; ``n_top`` names and ``n_markers`` markers are kept."""
     mentions = weighted_mentions(posts, gazetteer, id_col, title, body, likes, comments)
-    return tables_from_mentions(mentions, gazetteer, ordered_terms(term_lists, GENERIC_PLACE), id_col)
+    return tables_from_mentions(mentions, gazetteer, ordered_terms(term_lists, GENERIC_PLACE), id_col, n_top, n_markers)
 
 
 # ---------------------------------------------------------------------------
@@ -115,7 +118,8 @@ def run_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_engagement_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_posts(Tables(spark, data_dir).submissions).select("id", engagement_weight().alias("weight"))
+    posts = latest_posts(Tables(spark, data_dir).submissions, text=False)
+    return posts.select("id", engagement_weight().alias("weight"))
 
 
 def run_heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,13 +162,12 @@ def run_high_risk_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocoded places mentioned in posts that contain a high-risk term."""
     t = Tables(spark, data_dir)
     posts = count_risk_terms(latest_posts(t.submissions), ordered_terms(t.term_lists, HIGH_RISK), [])
-    located = locate(posts, t.gazetteer, t.term_lists)
-    risky = posts.filter(F.col("high_risk_matches") > 0).select("id")
-    per_post = (located.mentions.join(risky, "id", "left_semi")
-                .groupBy("location", "id").agg(F.count(F.lit(1)).alias("m")))
+    mentions = place_mentions(posts.filter(F.col("high_risk_matches") > 0), t.gazetteer, full_text())
+    per_post = mentions.groupBy("location", "id").agg(F.count(F.lit(1)).alias("m"))
     agg = per_post.groupBy("location").agg(F.sum("m").alias("high_risk_mentions"),
                                            F.count(F.lit(1)).alias("high_risk_posts"))
-    return (agg.join(located.geocoded, "location")
+    named = drop_generic_places(agg, ordered_terms(t.term_lists, GENERIC_PLACE))
+    return (geocode_places(named, t.gazetteer)
             .select("location", "latitude", "longitude", "high_risk_mentions", "high_risk_posts"))
 
 
@@ -174,39 +177,36 @@ def run_place_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     classified = sentiment_and_risk(latest_posts(t.submissions), t.term_lists, t.lexicon, t.modifiers)
-    located = locate(classified, t.gazetteer, t.term_lists)
-    post_places = (located.mentions.join(located.geocoded.select("location"), "location", "left_semi")
-                   .select("id", "location").distinct())
-    tiered = post_places.join(classified.select("id", "risk_level"), "id")
-    table = tier_crosstab(tiered, "location", "location", tiers=TIERS)
-    return table.join(located.geocoded.select("location", "latitude", "longitude"), "location")
+    mentions = place_mentions(classified, t.gazetteer, full_text(), keep=("risk_level",))
+    named = drop_generic_places(mentions.select("id", "location", "risk_level").distinct(),
+                                ordered_terms(t.term_lists, GENERIC_PLACE))
+    table = tier_crosstab(named, "location", "location", tiers=TIERS)
+    return geocode_places(table, t.gazetteer).drop("place_id", "full_address")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: posts, relevant posts, posts with places, distinct names, names geocoded, heat points.
 
-    Per-post facts (relevant, has mentions, heat points) and per-name facts
-    (geocoded) are unioned into one table and reduced by a single global
-    aggregate, so the mention pipeline runs once.
+    Each post becomes one row per distinct name it mentions (one row if none);
+    its first row carries the facts counted once per post.
     """
     t = Tables(spark, data_dir)
-    posts = flag_relevant(latest_posts(t.submissions), ordered_terms(t.term_lists, KEYWORD))
-    located = locate(posts, t.gazetteer, t.term_lists)
-    geocoded_names = located.geocoded.select("location", F.lit(True).alias("geocoded"))
-    per_mention = located.mentions.join(geocoded_names, "location", "left")
-    per_post = per_mention.groupBy("id").agg(F.count_if(F.col("geocoded").isNotNull()).alias("points"))
-    post_rows = posts.select("id", "relevant").join(per_post, "id", "left").select(
-        F.lit("post").alias("kind"), "relevant", F.col("points").isNotNull().alias("has_places"),
-        F.coalesce("points", F.lit(0)).alias("points"), F.lit(False).alias("geocoded"))
-    name_rows = (located.mentions.select("location").distinct().join(geocoded_names, "location", "left")
-                 .select(F.lit("name").alias("kind"), F.lit(False).alias("relevant"),
-                         F.lit(False).alias("has_places"), F.lit(0).cast("bigint").alias("points"),
-                         F.coalesce("geocoded", F.lit(False)).alias("geocoded")))
-    is_post, is_name = F.col("kind") == "post", F.col("kind") == "name"
-    return post_rows.unionByName(name_rows).agg(
-        F.count_if(is_post).alias("posts"),
-        F.count_if(is_post & F.col("relevant")).alias("relevant_posts"),
-        F.count_if(is_post & F.col("has_places")).alias("posts_with_places"),
-        F.count_if(is_name).alias("distinct_places"),
-        F.count_if(is_name & F.col("geocoded")).alias("places_geocoded"),
-        F.sum(F.when(is_post, F.col("points")).otherwise(0)).cast("bigint").alias("heat_points"))
+    posts = flag_relevant(latest_posts(t.submissions), ordered_terms(t.term_lists, KEYWORD)).select(
+        "id", "relevant", full_text().alias("text"))
+    generic = ordered_terms(t.term_lists, GENERIC_PLACE)
+    places = places_by_name(t.gazetteer).select("lkey", F.lit(True).alias("known"))
+    mentions = (place_mentions(posts, t.gazetteer, F.col("text")).withColumn("lkey", F.lower("location"))
+                .join(places, "lkey", "left"))
+    geocoded = F.coalesce(F.col("known"), F.lit(False)) & ~F.col("lkey").isin(*generic)
+    per_post = (mentions.withColumn("geocoded", geocoded).groupBy("id")
+                .agg(F.count_if("geocoded").alias("points"), F.collect_set(F.struct("location", "geocoded")).alias("names")))
+    rows = (posts.select("id", "relevant").join(per_post, "id", "left")
+            .select("relevant", "points", F.posexplode_outer("names").alias("i", "name")))
+    first = F.coalesce(F.col("i"), F.lit(0)) == 0
+    return rows.agg(
+        F.count_if(first).alias("posts"),
+        F.count_if(first & F.col("relevant")).alias("relevant_posts"),
+        F.count_if(first & F.col("points").isNotNull()).alias("posts_with_places"),
+        F.count_distinct("name.location").alias("distinct_places"),
+        F.count_distinct(F.when(F.col("name.geocoded"), F.col("name.location"))).alias("places_geocoded"),
+        F.coalesce(F.sum(F.when(first, F.col("points"))), F.lit(0)).cast("bigint").alias("heat_points"))

@@ -44,7 +44,7 @@ def extract_stage(spark: SparkSession, data_dir: str, out_dir: str, watchlist: s
                   fmt: str = "csv") -> tuple[DataFrame, DataFrame]:
     """Extract and write: the post table (Parquet plus ``fmt``) and the community statistics CSV."""
     t = Tables(spark, data_dir)
-    posts, stats = extract(latest_posts(t.submissions), t.watchlists, t.term_lists, watchlist, period, as_of, n)
+    posts, stats = extract(t.submissions, t.watchlists, t.term_lists, watchlist, period, as_of, n)
     posts = materialize(posts, f"{out_dir}/posts.parquet")
     write_table(posts, f"{out_dir}/posts.{fmt}", fmt)
     stats = materialize(stats, f"{out_dir}/community_stats.parquet")

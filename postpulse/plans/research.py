@@ -9,7 +9,6 @@ from postpulse.functions.text import community_key, full_text
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.relevance import flag_relevant
 from postpulse.operators.risk import TIERS, count_risk_terms
-from postpulse.operators.heavy_hitters import frequent_terms
 from postpulse.operators.tfidf import TERM_PATTERN
 from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
 from postpulse.sources.tables import Tables
@@ -60,19 +59,18 @@ def run_approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float =
 
 def run_approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile score per community (rank error 1/accuracy)."""
-    posts = latest_posts(Tables(spark, data_dir).submissions).filter(F.col("score").isNotNull())
+    posts = latest_posts(Tables(spark, data_dir).submissions, text=False).filter(F.col("score").isNotNull())
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     return (posts.groupBy(community_key("subreddit").alias("community")).agg(q.alias("q"))
             .select("community", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99")))
 
 
-def run_approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100, counters: int = 2000) -> DataFrame:
+def run_approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100, tracked: int = 20_000) -> DataFrame:
     """About the ``k`` most frequent corpus terms with estimated counts, in one pass.
 
-    Each task keeps a Misra-Gries summary of ``counters`` terms; the
-    summaries merge into estimates that undercount by at most
-    ``N / (counters + 1)`` occurrences.
+    Each task keeps a sketch of ``tracked`` terms and the sketches merge, so
+    memory and shuffle don't grow with the number of distinct terms.
     """
     t = Tables(spark, data_dir)
     stops = sorted(set(ordered_terms(t.term_lists, STOP)))
@@ -80,7 +78,8 @@ def run_approx_top_terms(spark: SparkSession, data_dir: str, k: int = 100, count
     terms = latest_posts(t.submissions).select(F.explode(tokens).alias("term"))
     if stops:
         terms = terms.filter(~F.col("term").isin(*stops))
-    return frequent_terms(terms, k, counters).select("term", "est_count")
+    top = terms.agg(F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).toDF("term", "est_count")
 
 
 def majority_labels(annotations: DataFrame) -> DataFrame:
@@ -108,8 +107,9 @@ def majority_labels(annotations: DataFrame) -> DataFrame:
 def run_high_risk_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts counted by (high-risk term rule fired, annotators' majority label)."""
     t = Tables(spark, data_dir)
-    posts = count_risk_terms(latest_posts(t.submissions), ordered_terms(t.term_lists, HIGH_RISK), [])
     labels = majority_labels(t.annotations)
+    labelled = t.submissions.join(t.annotations.select(F.col("post_id").alias("id")), "id", "left_semi")
+    posts = count_risk_terms(latest_posts(labelled), ordered_terms(t.term_lists, HIGH_RISK), [])
     joined = posts.select(F.col("id").alias("post_id"), (F.col("high_risk_matches") > 0).alias("rule_high_risk")) \
         .join(labels, "post_id", "inner")
     return joined.groupBy("rule_high_risk", "majority_label").agg(F.count(F.lit(1)).alias("posts"))

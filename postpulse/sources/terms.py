@@ -1,9 +1,8 @@
 """Term lists (keywords, risk phrases, stop words, generic places).
 
-Term lists are small configuration tables.  Matching compiles them into
-literal Spark expressions, so a list is read once on the driver; the read is
-guarded by a size bound so a mistaken multi-million-row table fails loudly
-instead of building a huge expression.
+Term lists are configuration written by people: their size does not depend on
+the posts.  Matching compiles them into literal Spark expressions, so a list
+is read once on the driver.
 """
 
 from __future__ import annotations
@@ -11,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest term list compiled into an expression.
-MAX_TERMS = 5000
-
 #: Names of the lists in ``term_lists``.
 KEYWORD = "keyword"
 HIGH_RISK = "high_risk"
@@ -28,42 +24,23 @@ def term_table(term_lists: DataFrame, list_name: str) -> DataFrame:
             .groupBy("term").agg(F.min("position").alias("position")))
 
 
-def ordered_terms(term_lists: DataFrame, list_name: str, max_terms: int = MAX_TERMS) -> list[str]:
+def ordered_terms(term_lists: DataFrame, list_name: str) -> list[str]:
     """The list's distinct terms in position order, as Python strings."""
     cached = getattr(term_lists, "_postpulse_terms", None)
     if cached is not None:
         return cached.get(list_name, [])
-    rows = term_table(term_lists, list_name).orderBy("position", "term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"term list {list_name!r} has more than {max_terms} terms")
-    return [r["term"] for r in rows]
+    return [r["term"] for r in term_table(term_lists, list_name).orderBy("position", "term").collect()]
 
 
 #: Lists the jobs read.
 KNOWN_LISTS = (KEYWORD, HIGH_RISK, MODERATE, GENERIC_PLACE, STOP)
 
 
-def all_term_lists(term_lists: DataFrame, names: tuple[str, ...] = KNOWN_LISTS,
-                   max_terms: int = MAX_TERMS) -> dict[str, list[str]]:
-    """The named lists' distinct terms in position order, read in one scan.
-
-    At most ``len(names) * (max_terms + 1)`` rows leave the executors (a
-    ``limit``), so an oversized table fails the size check without ever being
-    gathered whole.
-    """
-    bound = len(names) * (max_terms + 1)
-    rows = (term_lists.filter(F.col("list").isin(*names)).select("list", "position", "term")
-            .limit(bound + 1).collect())
-    if len(rows) > bound:
-        raise ValueError(f"term lists hold more than {max_terms} terms per list")
-    first: dict[str, dict[str, int]] = {}
+def all_term_lists(term_lists: DataFrame, names: tuple[str, ...] = KNOWN_LISTS) -> dict[str, list[str]]:
+    """The named lists' distinct terms in position order, read in one scan."""
+    rows = (term_lists.filter(F.col("list").isin(*names)).groupBy("list", "term")
+            .agg(F.min("position").alias("position")).orderBy("list", "position", "term").collect())
+    result: dict[str, list[str]] = {}
     for r in rows:
-        terms = first.setdefault(r["list"], {})
-        if r["term"] not in terms or r["position"] < terms[r["term"]]:
-            terms[r["term"]] = r["position"]
-    result = {}
-    for name, terms in first.items():
-        if len(terms) > max_terms:
-            raise ValueError(f"term list {name!r} has more than {max_terms} terms")
-        result[name] = [t for t, _ in sorted(terms.items(), key=lambda kv: (kv[1], kv[0]))]
+        result.setdefault(r["list"], []).append(r["term"])
     return result

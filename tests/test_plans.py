@@ -36,6 +36,39 @@ def test_per_post_work_reuses_the_post_partitioning(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+@pytest.mark.parametrize("job", [extract.run_select_communities, extract.run_posts_within_period,
+                                 extract.run_top_posts, extract.run_hot_posts, locate.run_engagement_weight,
+                                 research.run_approx_score_quantiles], ids=lambda j: j.__name__)
+def test_jobs_on_numbers_never_read_text(spark, small_dir, job):
+    assert "selftext" not in physical_plan(job(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", [locate.run_heat_grid, locate.run_location_report, locate.run_summary],
+                         ids=lambda j: j.__name__)
+def test_mentions_are_found_once(spark, small_dir, job):
+    assert physical_plan(job(spark, small_dir)).count("Generate posexplode(_w") <= 1
+
+
+def test_long_term_lists(spark):
+    from postpulse.operators.relevance import flag_relevant
+    from postpulse.sources.terms import KEYWORD, ordered_terms
+
+    lists = spark.range(6000).selectExpr("'keyword' list", "int(id) position", "concat('<', id, '>') term")
+    posts = spark.createDataFrame([("1", "a <17> b", "<5999>"), ("2", "none", None)], "id string, title string, selftext string")
+    found = flag_relevant(posts, ordered_terms(lists, KEYWORD)).select("id", "matched_keywords").collect()
+    assert sorted((r[0], r[1]) for r in found) == [("1", ["<17>", "<5999>"]), ("2", [])]
+
+
+def test_extract_by_named_communities_and_hot_listing(spark, small_dir):
+    from postpulse.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    _, stats = extract.extract(t.submissions, t.watchlists, t.term_lists, n=5, listing="hot",
+                               communities=[" Depression ", "nowhere at all"])
+    got = {r.subreddit.strip().lower(): r.total_posts_found for r in stats.collect()}
+    assert got == {"depression": 5, "nowhere at all": 0}
+
+
 def test_crosstab_margins_equal_counts(spark, small_dir):
     cross = classify.run_sentiment_risk_crosstab(spark, small_dir).collect()
     risk = {r.risk_level: r["count"] for r in classify.run_risk_counts(spark, small_dir).collect()}
