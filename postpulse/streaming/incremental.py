@@ -4,9 +4,9 @@ All jobs read fetched rows with Structured Streaming's file source and keep
 their progress in a Spark checkpoint folder, so a job can be stopped after
 any micro-batch and started again with the same ``state_dir``: Spark replays
 at most the batch that was in flight.  Each batch's output goes to a new
-``batch_id=<n>/attempt=<id>`` folder and nothing is ever overwritten; a
-replayed batch produces the same rows, and readers deduplicate or reduce
-idempotently, so a second attempt never counts twice.
+``batch_id=<n>/attempt=<id>`` folder and nothing is ever overwritten.  Only
+attempts written to the end are read, and a replayed batch whose output is
+already complete writes nothing, so every batch counts exactly once.
 
 The post table is kept as a log of per-batch winners: each batch writes its
 own latest row per post id, and the current table is the latest row per id
@@ -46,24 +46,33 @@ def fetch_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """All ``batch_id=<n>`` folders below ``path`` as one table, or None when nothing was written.
+def _finished(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
+    """Folders of the attempts below ``path`` that were written to the end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{batch}/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
 
-    A batch replayed after a failure may have committed twice; both attempts
-    hold the same rows, and every reader either deduplicates or applies an
-    idempotent reduction (latest row, minimum, distinct count).
-    """
+
+def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The finished output of all batches below ``path`` as one table, or None when there is none."""
+    folders = _finished(spark, path)
+    if not folders:
+        return None
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.option("basePath", path).parquet(path).drop("attempt")
-    except AnalysisException:
+        return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
+    except AnalysisException:  # only empty batches so far: no file holds a schema
         return None
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch's output into a new folder of its own; nothing existing is replaced."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (),
+                 again: bool = False) -> None:
+    """Write one batch's output into a new folder, unless an earlier attempt already finished it.
+
+    ``again`` writes a replayed batch once more: a stream with state must run
+    its whole batch, and the readers of such output reduce it idempotently.
+    """
+    if not again and _finished(df.sparkSession, path, f"{BATCH}={batch_id}"):
+        return
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -132,7 +141,8 @@ def current_post_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def _append_and_compact(spark: SparkSession, state_dir: str, winners: DataFrame, batch_id: int,
                         compact_every: int) -> None:
     _write_batch(winners, post_log(state_dir), batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
+    if compact_every and (batch_id + 1) % compact_every == 0 and \
+            not _finished(spark, post_snapshots(state_dir), f"upto={batch_id}"):
         snapshot = post_table_as_of(spark, state_dir, batch_id + 1)
         snapshot.write.mode("errorifexists").parquet(
             f"{post_snapshots(state_dir)}/upto={batch_id}/attempt=a{uuid.uuid4().hex}")
@@ -252,12 +262,20 @@ def stream_high_risk_alerts(spark: SparkSession, source: str, state_dir: str, hi
         if seen is not None:
             fresh = batch.join(seen.filter(F.col(BATCH) < batch_id).select("id"), "id", "left_anti")
         _write_batch(fresh, raised_root, batch_id)
-        _write_batch(batch, updates_root, batch_id)
+        _write_batch(batch, updates_root, batch_id, again=True)
 
     _run(first.writeStream.outputMode("update").foreachBatch(emit), state_dir, "alerts")
     return current_alerts(spark, state_dir)
 
 
+def raised_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``(id, community, alert_at)`` of every alert as it was raised, once per post."""
+    raised = _read_batches(spark, f"{state_dir}/alerts_raised")
+    if raised is None:
+        return spark.createDataFrame([], "id string, community string, alert_at timestamp")
+    return raised.drop(BATCH)
+
+
 def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(id, community, alert_at)``: the earliest alerting fetch of every alerted post."""
     updates = _read_batches(spark, f"{state_dir}/alert_updates")
@@ -273,22 +291,19 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 HOUR = 3600
 LATENESS_SECONDS = 7 * 86_400
-#: How far behind the newest fetch seen a fetch may still arrive.
-ARRIVAL_SLACK_SECONDS = 86_400
 
 
 def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: str, keywords: list[str],
                                   files_per_batch: int | None = None, glob: str | None = None,
-                                  lateness_seconds: int = LATENESS_SECONDS,
-                                  arrival_slack_seconds: int = ARRIVAL_SLACK_SECONDS) -> DataFrame:
+                                  lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Distinct relevant posts per community and creation hour, accepting fetches up to a bound late.
 
     A fetch is late, and ignored, when ``fetched_at`` is more than
     ``lateness_seconds`` after its hour's end.  Each batch writes its distinct
-    ``(community, window_start, id)`` keys, and windows whose lateness bound
-    has passed the newest ``fetched_at`` seen so far, less an arrival slack
-    for fetches that arrive slightly out of order, are finalised: their
-    counts are written once to ``hour_final``.
+    ``(community, window_start, id)`` keys.  A window whose lateness bound has
+    passed the newest ``fetched_at`` seen is final: its count is written to
+    ``hour_final``.  Fetches may arrive in any order, so a valid one can still
+    reach a final window; that window alone is then counted again.
     """
     keys_root = f"{state_dir}/hour_keys"
     final_root = f"{state_dir}/hour_final"
@@ -311,33 +326,50 @@ def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: s
         if progress is not None:
             before = progress.filter(F.col(BATCH) < batch_id).agg(F.max("max_fetched_at")).first()[0]
         newest = batch.agg(F.max("fetched_at")).first()[0]
-        if newest is not None:
-            newest = newest - dt.timedelta(seconds=arrival_slack_seconds)
         now = max([x for x in (before, newest) if x is not None], default=None)
         _write_batch(spark.createDataFrame([(now,)], "max_fetched_at timestamp"), progress_root, batch_id)
         if now is None:
             return
         span = dt.timedelta(seconds=HOUR + lateness_seconds)
         closes = F.col("window_start") + F.expr(f"INTERVAL {HOUR + lateness_seconds} SECONDS")
-        all_keys = _read_batches(spark, keys_root).filter(F.col(BATCH) <= batch_id)
+        all_keys = _read_batches(spark, keys_root)
+        if all_keys is None:
+            return
+        all_keys = all_keys.filter(F.col(BATCH) <= batch_id)
         closing = (closes < F.lit(now)) & (F.col("window_day") <= F.lit((now - span).date()))
         if before is not None:
             closing = closing & (closes >= F.lit(before)) & \
                 (F.col("window_day") >= F.lit((before - span).date() - dt.timedelta(days=1)))
-        done = all_keys.filter(closing).groupBy("community", "window_start").agg(
+        window = ["window_day", "community", "window_start"]
+        changed = all_keys.filter((F.col(BATCH) == batch_id) & (closes < F.lit(now)))
+        due = all_keys.filter(closing).select(*window).union(changed.select(*window)).distinct()
+        done = all_keys.join(due, window, "left_semi").groupBy("community", "window_start").agg(
             F.count_distinct("id").alias("posts"))
         _write_batch(done, final_root, batch_id)
 
     _run(fetch_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(update), state_dir, "hourly")
-    return hourly_counts(spark, state_dir)
+    return hourly_counts(spark, state_dir, lateness_seconds)
+
+
+def final_hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Counts of the final windows; a window's count only grows, so the largest is its last."""
+    final = _read_batches(spark, f"{state_dir}/hour_final")
+    if final is None:
+        return spark.createDataFrame([], "community string, window_start timestamp, posts bigint")
+    return final.groupBy("community", "window_start").agg(F.max("posts").alias("posts"))
 
 
-def hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Counts for every window seen so far, final or still open."""
+def hourly_counts(spark: SparkSession, state_dir: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Counts of the final windows, and of those still open."""
+    final = final_hourly_counts(spark, state_dir)
     keys = _read_batches(spark, f"{state_dir}/hour_keys")
     if keys is None:
-        return spark.createDataFrame([], "community string, window_start timestamp, posts bigint")
-    return keys.groupBy("community", "window_start").agg(F.count_distinct("id").alias("posts"))
+        return final
+    now = _read_batches(spark, f"{state_dir}/hour_progress").agg(F.max("max_fetched_at")).first()[0]
+    closes = F.col("window_start") + F.expr(f"INTERVAL {HOUR + lateness_seconds} SECONDS")
+    still_open = keys.filter(closes >= F.lit(now)).groupBy("community", "window_start").agg(
+        F.count_distinct("id").alias("posts"))
+    return final.unionByName(still_open)
 
 
 # ---------------------------------------------------------------------------

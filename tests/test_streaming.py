@@ -145,3 +145,39 @@ def test_streams_read_a_table_of_part_files(spark, small_dir, tmp_path):
     for job in (streams.run_stream_high_risk_alerts, streams.run_stream_community_stats):
         one = sorted(map(str, job(spark, small_dir).collect()))
         assert one and one == sorted(map(str, job(spark, str(tmp_path)).collect()))
+
+
+def test_each_alert_is_raised_once_after_a_failure_before_the_commit(spark, small_dir, source):
+    folder, _ = source
+    high = ordered_terms(read_table(spark, small_dir, "term_lists"), HIGH_RISK)
+    state = tempfile.mkdtemp(prefix="pp-stream-state-", dir="/tmp")
+    first = rows(inc.stream_high_risk_alerts(spark, folder, state, high, files_per_batch=2))
+    commits = os.path.join(state, "checkpoint", "alerts", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # The last batch wrote its output, but its commit was lost.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert rows(inc.stream_high_risk_alerts(spark, folder, state, high, files_per_batch=2)) == first
+    raised = [r.id for r in inc.raised_alerts(spark, state).collect()]
+    assert raised and sorted(raised) == sorted({r[0] for r in first})
+
+
+def test_a_valid_fetch_that_arrives_after_newer_ones_is_counted(spark):
+    import datetime as dt
+
+    from postpulse.sources.tables import SUBMISSIONS
+
+    source, state = (tempfile.mkdtemp(prefix="pp-stream-", dir="/tmp") for _ in range(2))
+    hour = dt.datetime(2024, 5, 1, 10, tzinfo=dt.timezone.utc)
+    # Made-up posts: the third was created in the first one's hour and fetched soon after, but arrives last.
+    arrivals = [("a", 0, 1), ("b", 24 * 40, 24 * 40 + 1), ("c", 0, 2)]
+    for post, created, fetched in arrivals:
+        row = {f.name: None for f in SUBMISSIONS.fields} | {
+            "id": post, "created_utc": hour.timestamp() + created * 3600, "title": "therapy", "selftext": "",
+            "subreddit": "Calm", "fetched_at": hour + dt.timedelta(hours=fetched)}
+        spark.createDataFrame([tuple(row[f.name] for f in SUBMISSIONS.fields)], SUBMISSIONS).coalesce(1) \
+            .write.mode("append").parquet(source)
+        counts = inc.stream_hourly_relevant_counts(spark, source, state, ["therapy"])
+    assert sorted(r.posts for r in counts.collect()) == [1, 2]
+    assert [r.posts for r in inc.final_hourly_counts(spark, state).collect()] == [2]
