@@ -76,6 +76,29 @@ def keyword_counts(flagged: DataFrame, group: Column | None = None, name: str =
             .groupBy(name, "keyword").agg(F.count(F.lit(1)).alias("posts")))
 
 
+def _per_keyword(flagged: DataFrame, group: Column | None, name: str, first_seen: str | None) -> DataFrame:
+    """Counts per group and keyword; the rows with a null keyword count all posts of the group."""
+    key = group if group is not None else community_key()
+    rel, zero = F.col("relevant"), F.lit(0)
+    each = F.explode(F.concat(F.array(F.lit(None).cast("string")), "matched_keywords"))
+    rows = flagged.select(
+        key.alias(name), "relevant", (F.col(first_seen) if first_seen else zero).alias("_seen"), each.alias("keyword"),
+        *(F.when(rel, F.coalesce(F.col(c), zero)).otherwise(zero).alias(c) for c in ("score", "num_comments")))
+    return rows.groupBy(name, "keyword").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("relevant").alias("relevant"), F.min("_seen").alias("seen"),
+        F.sum("score").cast("bigint").alias("likes"), F.sum("num_comments").cast("bigint").alias("comments"))
+
+
+def _leaders(keywords: Sequence[str], n: int) -> Column:
+    """Aggregate over a group's :func:`_per_keyword` rows: the ``n`` leading keywords as text."""
+    kw_array = F.array(*[F.lit(k) for k in keywords]) if keywords else F.array().cast("array<string>")
+    entry = F.when(F.col("keyword").isNotNull(), F.struct(
+        (-F.col("posts")).alias("neg_posts"), F.col("seen"), F.array_position(kw_array, F.col("keyword")).alias("pos"),
+        F.col("keyword"), F.col("posts")))
+    return F.array_join(F.transform(F.slice(F.array_sort(F.collect_list(entry)), 1, n),
+                                    lambda k: F.format_string("%s(%d)", k["keyword"], k["posts"])), ", ")
+
+
 def keyword_leaders(flagged: DataFrame, keywords: Sequence[str], n: int = 5,
                     group: Column | None = None, name: str = "community",
                     first_seen: str | None = None) -> DataFrame:
@@ -87,24 +110,8 @@ def keyword_leaders(flagged: DataFrame, keywords: Sequence[str], n: int = 5,
     A group holds at most one row per listed keyword, so collecting its
     keywords is bounded by the list size.
     """
-    key = group if group is not None else community_key()
-    kw_array = F.array(*[F.lit(k) for k in keywords]) if keywords else F.array().cast("array<string>")
-    exploded = flagged.select(key.alias(name), F.explode("matched_keywords").alias("keyword"),
-                              *([F.col(first_seen).alias("_seen")] if first_seen else []))
-    counted = exploded.groupBy(name, "keyword").agg(
-        F.count(F.lit(1)).alias("posts"),
-        (F.min("_seen") if first_seen else F.lit(0)).alias("seen"))
-    ranked = counted.select(
-        name,
-        F.struct((-F.col("posts")).alias("neg_posts"), F.col("seen"),
-                 F.array_position(kw_array, F.col("keyword")).alias("pos"),
-                 F.col("keyword"), F.col("posts")).alias("k"))
-    leaders = ranked.groupBy(name).agg(F.array_sort(F.collect_list("k")).alias("ks"))
-    text = F.array_join(F.transform(F.slice("ks", 1, n),
-                                    lambda k: F.format_string("%s(%d)", k["keyword"], k["posts"])), ", ")
-    groups = flagged.select(key.alias(name)).distinct()
-    return (groups.join(leaders.select(name, text.alias("top_keywords")), name, "left")
-            .select(name, F.coalesce(F.col("top_keywords"), F.lit("")).alias("top_keywords")))
+    return (_per_keyword(flagged, group, name, first_seen).groupBy(name)
+            .agg(_leaders(keywords, n).alias("top_keywords")))
 
 
 def requested_communities(watchlists: DataFrame, watchlist: str) -> DataFrame:
@@ -141,10 +148,12 @@ def complete_statistics(stats: DataFrame, requested: DataFrame, key: str = "key"
 
 def community_statistics(flagged: DataFrame, keywords: Sequence[str], group: Column | None = None,
                          name: str = "community", first_seen: str | None = None) -> DataFrame:
-    """Totals, rates and leading keywords per community in one table."""
+    """Totals, rates and leading keywords per community, from one pass over the posts."""
+    whole = lambda c: F.max(F.when(F.col("keyword").isNull(), F.col(c)))
+    totals = _per_keyword(flagged, group, name, first_seen).groupBy(name).agg(
+        whole("posts").alias("total_posts_found"), whole("relevant").alias("relevant_posts"),
+        whole("likes").alias("total_likes"), whole("comments").alias("total_comments"),
+        _leaders(keywords, 5).alias("top_keywords"))
     found = F.col("total_posts_found")
-    totals = (community_totals(flagged, group, name)
-              .withColumn("engagement_rate", engagement_rate(F.col("total_likes"), F.col("total_comments"), found))
-              .withColumn("relevance_rate", relevance_rate(F.col("relevant_posts"), found)))
-    leaders = keyword_leaders(flagged, keywords, 5, group, name, first_seen)
-    return totals.join(leaders, name)
+    return (totals.withColumn("engagement_rate", engagement_rate(F.col("total_likes"), F.col("total_comments"), found))
+            .withColumn("relevance_rate", relevance_rate(F.col("relevant_posts"), found)))

@@ -101,6 +101,12 @@ POSTS = T.StructType([
     T.StructField("cleaned_content", T.StringType()),
 ])
 
+PLACE_NOTES = T.StructType([
+    T.StructField("note_id", T.LongType()),
+    T.StructField("post_id", T.StringType()),
+    T.StructField("places", T.ArrayType(T.StringType())),
+])
+
 SCHEMAS = {
     "submissions": SUBMISSIONS,
     "dump_lines": DUMP_LINES,
@@ -108,6 +114,7 @@ SCHEMAS = {
     "communities": COMMUNITIES,
     "watchlists": WATCHLISTS,
     "gazetteer": GAZETTEER,
+    "place_notes": PLACE_NOTES,
     "lexicon": LEXICON,
     "modifiers": MODIFIERS,
     "term_lists": TERM_LISTS,
