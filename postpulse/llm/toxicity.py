@@ -1,12 +1,11 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Nearness is the cosine of TF-IDF vectors over the terms whose use differs
-between the two labels, with one more component for all other words, so that
-it matters how thick they are on the ground.  A term is a word cut to its first
-letters, which joins inflected and compound forms in any language.  Document
-frequencies come from the whole corpus.  The
-examples' inverted index is cut into blocks that know the largest weight of
-each term, so a search skips every block that can't hold a nearer example and
+Nearness is the cosine of TF-IDF vectors over all words, with document
+frequencies from the whole corpus.  A word weighs more the more surely its use
+differs between the two labels, but each one counts, so copies and texts in any
+language find their like.  The examples stand in posting lists.  Those of the
+most common words also know their largest weight in each block of examples, so
+a search skips these words in every block that can't hold a nearer example and
 still returns the exact nearest ones.
 """
 
@@ -17,152 +16,203 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm.common import read, staged
+from postpulse.llm.common import read
 from postpulse.llm.shingles import NO_LETTER, text_pieces, word_hashes
 
 #: Labelled documents that serve as examples at most, chosen by a hash of the id.
 MAX_EXAMPLES = 20_000
 
-#: Terms in a vector at most, and how surely their use differs between labels
-#: (chi-square with one degree of freedom).
-MAX_TERMS, LEAST_CHI_SQUARE = 512, 30.0
-
 #: First letters of a word that make its term.
 LETTERS = 5
 
 NEIGHBOURS, BLOCK = 15, 128
 
+#: A word in more than this share of the examples is common.
+COMMON = 1 / 16
+
+#: Texts searched at a time.
+GROUP = 64
+
+
+def word_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and counts of the distinct words in each text of a piece, and their offsets by text."""
+    words, at = word_hashes(data, offsets, NO_LETTER, LETTERS)
+    own = [np.unique(words[a:b], return_counts=True) for a, b in zip(at, at[1:])]
+    return (np.concatenate([w for w, _ in own]), np.concatenate([n for _, n in own]),
+            np.concatenate([[0], np.cumsum([len(w) for w, _ in own])]).astype(np.int64))
+
+
+def places(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each word in the sorted ``terms``, and whether it is there."""
+    # Looked up in order, neighbouring words find their part of the terms in the processor's cache.
+    order, place = np.argsort(words), np.empty(len(words), np.int64)
+    place[order] = np.minimum(np.searchsorted(terms, words[order]), len(terms) - 1)
+    return place, terms[place] == words
 
-def vocabulary_counts(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray):
-    """Row, term and count of the known ``terms`` (sorted hashes) in each text of a piece, and each text's words."""
-    words, rows = word_hashes(data, offsets, NO_LETTER, LETTERS)
-    place = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
-    known = np.flatnonzero(terms[place] == words)
-    row = np.searchsorted(rows, known, "right") - 1
-    cells, counts = np.unique(row * len(terms) + place[known], return_counts=True)
-    return cells // len(terms), cells % len(terms), counts, np.diff(rows)
+
+def difference(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Chi-square (with Yates's correction) of words that so many toxic and clean examples hold."""
+    n, held = n_toxic + n_clean, toxic + clean
+    gap = np.maximum(np.abs(toxic * n_clean - clean * n_toxic) - n / 2, 0)
+    return gap ** 2 * n / (float(n_toxic) * n_clean * held * np.maximum(n - held, 1))
 
 
 class ExampleIndex:
-    """Block-max inverted index over the examples' normalised TF-IDF vectors."""
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, counts: np.ndarray, words: np.ndarray):
-        self.terms, self.idf = terms, idf
-        some = counts.any(1)
-        # All other words together weigh as much as the telling ones of a typical toxic example.
-        bad = some & (toxic > 0)
-        self.rest = float(np.median((counts[bad] @ idf) / words[bad])) if bad.any() else 1.0
-        # The share of toxic ones among examples without a telling term, and among all.
-        self.plain = (toxic[~some].sum() + toxic.mean()) / ((~some).sum() + 1)
-        self.prior = toxic.mean()
-        vectors = self.weigh(counts[some], words[some])
-        order = np.lexsort((ids[some], vectors[:, -1], vectors[:, :-1].argmax(1)))
-        self.ids, self.toxic, self.vectors = ids[some][order], toxic[some][order], vectors[order]
-        starts = np.arange(0, len(self.ids), BLOCK)
-        self.most = np.maximum.reduceat(self.vectors, starts) if len(starts) else self.vectors
-
-    def weigh(self, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        weights = np.column_stack([counts * self.idf, (words - counts.sum(1)) * self.rest])
-        return weights / np.sqrt((weights ** 2).sum(1, keepdims=True))
-
-    def nearest(self, vector: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` nearest examples, ties to the earlier row."""
-        used = np.flatnonzero(vector)
-        rows, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(near) == k and bounds[block] < near[-1] - 1e-9 or bounds[block] <= 0:
-                break
-            here = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            rows = np.concatenate([rows, here])
-            near = np.concatenate([near, self.vectors[here][:, used] @ vector[used]])
-            best = np.lexsort((rows, -np.round(near, 12)))[:k]
-            rows, near = rows[best], near[best]
-        return rows[near > 0], near[near > 0]
+    """Posting lists of the examples' normalised vectors, with block maxima for common words.
+
+    ``words`` and ``counts`` hold the distinct words of one example after the
+    other, ``sizes`` their number in each; ``found`` is the number of documents,
+    of ``n_docs``, that hold each of the sorted ``terms``.
+    """
 
-    def score(self, counts: np.ndarray, words: int) -> tuple[float, list[int], list[float]]:
-        """Vote of the nearest examples, nearer ones weighing more, and these as evidence."""
-        vector = self.weigh(counts[None], np.array([words]))[0]
-        rows, near = self.nearest(vector, self.most @ vector, NEIGHBOURS)
-        weight = 1 / (1.01 - near)
-        votes = (weight * self.toxic[rows]).sum() + self.prior
-        return float(votes / (weight.sum() + 1)), self.ids[rows].tolist(), near.tolist()
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray,
+                 terms: np.ndarray, found: np.ndarray, n_docs: int):
+        n, row, term = len(ids), np.repeat(np.arange(len(ids)), sizes), places(terms, words)[0]
+        held = np.bincount(term, minlength=len(terms))
+        bad = np.bincount(term, toxic[row], len(terms))
+        self.terms, self.prior = terms, toxic.mean()
+        self.weights = (np.log((1 + n_docs) / (1 + found)) + 1) * (1 + difference(bad, held - bad, toxic.sum(), n - toxic.sum()))
+        # A word that no example holds counts as one of a single document.
+        self.unknown = np.log((1 + n_docs) / 2) + 1
+        weight = (1 + np.log(counts)) * self.weights[term]
+        weight /= np.sqrt(np.bincount(row, weight ** 2, n))[row]
+
+        common = held > n * COMMON
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        shared = common[term]
+        table = np.zeros((n, common.sum()))
+        table[row[shared], self.column[term[shared]]] = weight[shared]
+        # Examples with the same leading common word, so mostly of one language, share blocks.
+        order = np.lexsort((ids, table.argmax(1))) if common.any() else np.argsort(ids, kind="stable")
+        self.ids, self.toxic, self.table = ids[order], toxic[order], table[order]
+        self.blocks = np.arange(0, n, BLOCK)
+        self.most = np.maximum.reduceat(self.table, self.blocks)
+
+        rank = np.empty(n, np.int64)
+        rank[order] = np.arange(n)
+        row, term, weight = rank[row[~shared]], term[~shared], weight[~shared]
+        order = np.lexsort((row, term))
+        self.rows, self.postings = row[order], weight[order]
+        self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
+
+    def similarities(self, words: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine of each text and example, and one that ``NEIGHBOURS`` examples of the text reach.
+
+        Examples below the latter may be given less than their cosine.
+        """
+        n, text = len(offsets) - 1, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        place, known = places(self.terms, words)
+        weight = (1 + np.log(counts)) * np.where(known, self.weights[place], self.unknown)
+        weight /= np.sqrt(np.bincount(text, weight ** 2, n))[text]
+        text, place, weight = text[known], place[known], weight[known]
+
+        shared = self.column[place] >= 0
+        vectors = np.zeros((n, self.table.shape[1]))
+        vectors[text[shared], self.column[place[shared]]] = weight[shared]
+        text, place, weight = text[~shared], place[~shared], weight[~shared]
+        near = np.zeros((n, len(self.ids)))
+        length = self.starts[place + 1] - self.starts[place]
+        ends = np.searchsorted(text, np.arange(n + 1))
+        # One text at a time, whose postings fit the processor's cache.
+        for k in np.flatnonzero(np.diff(ends)).tolist():
+            own = slice(ends[k], ends[k + 1])
+            lists = [slice(a, b) for a, b in zip(self.starts[place[own]].tolist(), self.starts[place[own] + 1].tolist())]
+            products = np.concatenate([self.postings[x] for x in lists])
+            products *= np.repeat(weight[own], length[own])
+            near[k] = np.bincount(np.concatenate([self.rows[x] for x in lists]), products, len(self.ids))
+
+        best = np.maximum.reduceat(near, self.blocks, 1)
+        wanted = best + vectors @ self.most.T >= self.reached(best)[:, None] - 1e-9
+        for block, start in enumerate(self.blocks):
+            some = np.flatnonzero(wanted[:, block])
+            if len(some):
+                near[some, start:start + BLOCK] += vectors[some] @ self.table[start:start + BLOCK].T
+        return near, self.reached(np.maximum.reduceat(near, self.blocks, 1))
+
+    def reached(self, best: np.ndarray) -> np.ndarray:
+        """A similarity that ``NEIGHBOURS`` examples reach, given the best one of each block."""
+        if best.shape[1] < NEIGHBOURS:
+            return np.zeros(len(best))
+        return np.partition(best, -NEIGHBOURS, 1)[:, -NEIGHBOURS]
+
+    def score(self, words: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> list[tuple[float, list[int], list[float]]]:
+        """For each text the vote of its nearest examples, nearer ones weighing more, and these as evidence."""
+        out = []
+        for near, least in zip(*self.similarities(words, counts, offsets)):
+            rows = np.flatnonzero((near >= least - 1e-9) & (near > 0))
+            near = np.minimum(np.round(near[rows], 9), 1)
+            best = np.lexsort((rows, -near))[:NEIGHBOURS]
+            rows, near = rows[best], near[best]
+            weight = near ** 2 / (1.01 - near)
+            out.append((float(((weight * self.toxic[rows]).sum() + 0.01 * self.prior) / (weight.sum() + 0.01)), self.ids[rows].tolist(), near.tolist()))
+        return out
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """(``doc_id``, ``toxic``, ``text``) of a bounded choice of labelled documents."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
+    """``doc_id``, ``toxic``, distinct ``words`` and their ``counts`` of a bounded choice of labelled documents."""
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples))
-    return staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
-
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """Hashes of the terms whose document frequency differs most between the labels, sorted."""
-
-    def distinct(batches):
+    def count(batches):
         for batch in batches:
             for first, rows, data, offsets in text_pieces(batch["text"]):
-                words, at = word_hashes(data, offsets, NO_LETTER, LETTERS)
-                own = [np.unique(words[a:b]).view(np.int64) for a, b in zip(at, at[1:])]
-                yield pa.record_batch([batch["toxic"].slice(first, rows), pa.array(own, pa.list_(pa.int64()))], ["toxic", "terms"])
-
-    sizes = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    if not sizes[0] or not sizes[1]:
-        return np.zeros(0, np.uint64)
-    counted = (examples.select("toxic", "text").mapInArrow(distinct, "toxic int, terms array<long>").select("toxic", F.explode("terms").alias("term"))
-               .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a + b >= 3"))
-    n, rest = float(sum(sizes)), F.lit(float(sum(sizes))) - F.col("a") - F.col("b")
-    gap = F.col("a") * (sizes[1] - F.col("b")) - F.col("b") * (sizes[0] - F.col("a"))
-    chi = gap.cast("double") ** 2 * n / (F.lit(float(sizes[0])) * sizes[1] * (F.col("a") + F.col("b")) * F.greatest(rest, F.lit(1.0)))
-    best = counted.withColumn("chi", chi).where(F.col("chi") >= LEAST_CHI_SQUARE).orderBy(F.desc("chi"), "term").limit(max_terms)
-    return np.sort(np.array([r.term for r in best.select("term").collect()], np.int64).view(np.uint64))
-
-
-def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ExampleIndex | None:
-    """Index at most ``max_examples`` labelled documents; None if no term tells the labels apart."""
-    examples = _examples(docs, labels, max_examples)
-    terms = _telling_terms(examples, max_terms)
-    if not len(terms):
-        return None
+                words, counts, at = word_counts(data, offsets)
+                yield pa.record_batch([batch["doc_id"].slice(first, rows), batch["toxic"].slice(first, rows),
+                                       pa.array([words[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()),
+                                       pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in zip(at, at[1:])], pa.binary())],
+                                      ["doc_id", "toxic", "words", "counts"])
+
+    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+            .mapInArrow(count, "doc_id long, toxic int, words binary, counts binary").toArrow())
+
 
-    def frequencies(batches):
+def _document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+    """Number of documents that hold each of the sorted ``terms``, and of all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches):
+        terms = shared.value
         total = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             total[-1] += batch.num_rows
             for _, _, data, offsets in text_pieces(batch["text"]):
-                total[:-1] += np.bincount(vocabulary_counts(data, offsets, terms)[1], minlength=len(terms))
-        yield pa.record_batch({"term": np.arange(len(total)), "n": total})
+                place, known = places(terms, word_counts(data, offsets)[0])
+                np.add.at(total, place[known], 1)
+        some = np.flatnonzero(total)
+        yield pa.record_batch({"term": some, "n": total[some]})
 
-    summed = docs.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    found = dict(summed.collect())
-    idf = np.log((1 + found[len(terms)]) / (1 + np.array([found[k] for k in range(len(terms))]))) + 1
+    summed = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(terms) + 1, np.int64)
+    found[summed["term"].to_numpy()] = summed["n"].to_numpy()
+    return found[:-1], int(found[-1])
 
-    def vectors(batches):
-        for batch in batches:
-            for first, rows, data, offsets in text_pieces(batch["text"]):
-                cells = np.zeros((rows, len(terms)), np.int32)
-                row, term, n, words = vocabulary_counts(data, offsets, terms)
-                cells[row, term] = n
-                yield pa.record_batch([batch["doc_id"].slice(first, rows), batch["toxic"].slice(first, rows),
-                                       pa.array([c.tobytes() for c in cells], pa.binary()), pa.array(words)],
-                                      ["doc_id", "toxic", "counts", "words"])
 
-    rows = examples.select("doc_id", "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, counts binary, words long").toArrow()
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(len(rows), -1)
-    return ExampleIndex(terms, idf, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float), counts, rows["words"].to_numpy())
+def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex | None:
+    """Index at most ``max_examples`` labelled documents that have words; None unless both labels are among them."""
+    examples = _examples(docs, labels, max_examples)
+    sizes = np.array([len(x) // 8 for x in examples["words"].to_pylist()], np.int64)
+    examples, sizes = examples.filter(pa.array(sizes > 0)), sizes[sizes > 0]
+    toxic = examples["toxic"].to_numpy().astype(float)
+    if len(np.unique(toxic)) < 2:
+        return None
+    words = np.frombuffer(b"".join(examples["words"].to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(examples["counts"].to_pylist()), np.int32)
+    terms = np.unique(words)
+    return ExampleIndex(examples["doc_id"].to_numpy(), toxic, sizes, words, counts, terms, *_document_frequencies(docs, terms))
 
 
 def _judge(known: ExampleIndex | None, texts: pa.Array) -> tuple[np.ndarray, list]:
     """Score and evidence of each text."""
-    scores = np.full(len(texts), known.plain if known else 0.0)
+    scores = np.zeros(len(texts))
     evidence: list = [[] for _ in range(len(texts))]
-    for first, _, data, offsets in text_pieces(texts) if known else ():
-        row, term, n, words = vocabulary_counts(data, offsets, known.terms)
-        for r in np.unique(row).tolist():
-            a, b = np.searchsorted(row, [r, r + 1])
-            counts = np.zeros(len(known.terms), np.int64)
-            counts[term[a:b]] = n[a:b]
-            scores[first + r], ids, near = known.score(counts, int(words[r]))
-            evidence[first + r] = [{"doc_id": i, "similarity": s} for i, s in zip(ids, near)]
+    for first, rows, data, offsets in text_pieces(texts) if known else ():
+        words, counts, at = word_counts(data, offsets)
+        for start in range(0, rows, GROUP):
+            own = at[start:start + GROUP + 1]
+            judged = known.score(words[own[0]:own[-1]], counts[own[0]:own[-1]], own - own[0])
+            for row, (score, ids, near) in enumerate(judged, first + start):
+                scores[row] = score
+                evidence[row] = [{"doc_id": i, "similarity": s} for i, s in zip(ids, near)]
     return scores, evidence
 
 
@@ -171,9 +221,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0).  Returns ``doc_id``, ``score``
     (0 to 1), ``predicted`` (1 from 0.5 on) and ``evidence``, the nearest examples as
-    ``doc_id`` and ``similarity``.  A text without a telling term, also an empty or
-    null one, gets the share of toxic ones among such examples.  Without usable
-    labels every score is 0.
+    ``doc_id`` and ``similarity``.  A text that shares no word with an example, also an
+    empty or null one, gets the share of toxic ones among all examples.  Unless both
+    labels have examples, every score is 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_index(docs, labels, max_examples))
 
