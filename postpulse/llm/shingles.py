@@ -60,13 +60,8 @@ def text_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE,
-                letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a piece, and the words' offsets by row.
-
-    ``gaps`` marks the bytes between words; with ``letters``, only so many of a
-    word's first characters count.
-    """
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a piece, and the words' offsets by row; ``gaps`` marks the bytes between words."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     word = ~gaps[data]
@@ -78,10 +73,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SP
     closes[:-1] = word[:-1] & (~word[1:] | opens[1:])
     closes[-1] = word[-1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    if letters:
-        first_bytes = (data & 0xC0) != 0x80
-        characters = np.append(np.flatnonzero(first_bytes), np.full(letters, len(data)))
-        ends = np.minimum(ends, characters[np.cumsum(first_bytes)[starts] - 1 + letters])
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LOWER_BITS[data] * powers(1, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers(-1, len(data))[starts])

@@ -11,8 +11,11 @@ still returns the exact nearest ones.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +25,6 @@ from postpulse.llm.shingles import NO_LETTER, text_pieces, word_hashes
 #: Labelled documents that serve as examples at most, chosen by a hash of the id.
 MAX_EXAMPLES = 20_000
 
-#: First letters of a word that make its term.
-LETTERS = 5
-
 NEIGHBOURS, BLOCK = 15, 128
 
 #: A word in more than this share of the examples is common.
@@ -36,7 +36,7 @@ GROUP = 64
 
 def word_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and counts of the distinct words in each text of a piece, and their offsets by text."""
-    words, at = word_hashes(data, offsets, NO_LETTER, LETTERS)
+    words, at = word_hashes(data, offsets, NO_LETTER)
     own = [np.unique(words[a:b], return_counts=True) for a, b in zip(at, at[1:])]
     return (np.concatenate([w for w, _ in own]), np.concatenate([n for _, n in own]),
             np.concatenate([[0], np.cumsum([len(w) for w, _ in own])]).astype(np.int64))
@@ -60,40 +60,56 @@ def difference(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int)
 class ExampleIndex:
     """Posting lists of the examples' normalised vectors, with block maxima for common words.
 
-    ``words`` and ``counts`` hold the distinct words of one example after the
-    other, ``sizes`` their number in each; ``found`` is the number of documents,
-    of ``n_docs``, that hold each of the sorted ``terms``.
+    Cell by cell, ``row`` is an example, ``term`` the place of one of its distinct
+    words in the sorted ``terms`` and ``counts`` how often it stands there.
+    ``found`` is the number of documents, of ``n_docs``, that hold each term.  Only
+    small whole numbers are sent to the tasks, which work out the weights.
     """
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, words: np.ndarray, counts: np.ndarray,
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, counts: np.ndarray,
                  terms: np.ndarray, found: np.ndarray, n_docs: int):
-        n, row, term = len(ids), np.repeat(np.arange(len(ids)), sizes), places(terms, words)[0]
-        held = np.bincount(term, minlength=len(terms))
-        bad = np.bincount(term, toxic[row], len(terms))
+        n, held, bad = len(ids), np.bincount(term, minlength=len(terms)), np.bincount(term, toxic[row], len(terms))
         self.terms, self.prior = terms, toxic.mean()
         self.weights = (np.log((1 + n_docs) / (1 + found)) + 1) * (1 + difference(bad, held - bad, toxic.sum(), n - toxic.sum()))
         # A word that no example holds counts as one of a single document.
         self.unknown = np.log((1 + n_docs) / 2) + 1
-        weight = (1 + np.log(counts)) * self.weights[term]
-        weight /= np.sqrt(np.bincount(row, weight ** 2, n))[row]
-
+        weight = (1 + np.log(counts, dtype=float)) * self.weights[term]
+        norms = np.sqrt(np.bincount(row, weight ** 2, n))
         common = held > n * COMMON
-        self.column = np.where(common, np.cumsum(common) - 1, -1)
-        shared = common[term]
-        table = np.zeros((n, common.sum()))
-        table[row[shared], self.column[term[shared]]] = weight[shared]
-        # Examples with the same leading common word, so mostly of one language, share blocks.
-        order = np.lexsort((ids, table.argmax(1))) if common.any() else np.argsort(ids, kind="stable")
-        self.ids, self.toxic, self.table = ids[order], toxic[order], table[order]
-        self.blocks = np.arange(0, n, BLOCK)
-        self.most = np.maximum.reduceat(self.table, self.blocks)
-
-        rank = np.empty(n, np.int64)
+        self.column = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+
+        # Examples with the same heaviest common word, so mostly of one language, share blocks.
+        some = np.flatnonzero(common[term])
+        some = some[np.lexsort((weight[some], row[some]))]
+        del weight
+        lead, rank = np.full(n, -1), np.empty(n, np.int64)
+        lead[row[some]] = term[some]
+        order = np.lexsort((ids, lead))
         rank[order] = np.arange(n)
-        row, term, weight = rank[row[~shared]], term[~shared], weight[~shared]
-        order = np.lexsort((row, term))
-        self.rows, self.postings = row[order], weight[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
+        self.ids, self.toxic, self.norms, self.blocks = ids[order], toxic[order], norms[order], np.arange(0, n, BLOCK)
+        cells = np.argsort(term * np.int64(n) + rank[row])
+        self.rows = rank.astype(np.min_scalar_type(n))[row[cells]]
+        self.counts = counts.astype(np.min_scalar_type(counts.max()))[cells]
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+
+    @cached_property
+    def postings(self) -> np.ndarray:
+        """Weight of each posting."""
+        return (1 + np.log(self.counts, dtype=float)) * np.repeat(self.weights, np.diff(self.starts)) / self.norms[self.rows]
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Weights of the common words by example."""
+        column = np.repeat(self.column, np.diff(self.starts))
+        some = np.flatnonzero(column >= 0)
+        table = np.zeros((len(self.ids), self.column.max() + 1))
+        table[self.rows[some], column[some]] = self.postings[some]
+        return table
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        """Largest weight of each common word in each block."""
+        return np.maximum.reduceat(self.table, self.blocks)
 
     def similarities(self, words: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cosine of each text and example, and one that ``NEIGHBOURS`` examples of the text reach.
@@ -190,15 +206,19 @@ def _document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarra
 def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex | None:
     """Index at most ``max_examples`` labelled documents that have words; None unless both labels are among them."""
     examples = _examples(docs, labels, max_examples)
-    sizes = np.array([len(x) // 8 for x in examples["words"].to_pylist()], np.int64)
-    examples, sizes = examples.filter(pa.array(sizes > 0)), sizes[sizes > 0]
-    toxic = examples["toxic"].to_numpy().astype(float)
+    sizes = pc.binary_length(examples["words"]).to_numpy() // 8
+    ids, toxic = examples["doc_id"].to_numpy()[sizes > 0], examples["toxic"].to_numpy()[sizes > 0].astype(float)
     if len(np.unique(toxic)) < 2:
         return None
-    words = np.frombuffer(b"".join(examples["words"].to_pylist()), np.uint64)
     counts = np.frombuffer(b"".join(examples["counts"].to_pylist()), np.int32)
+    words = np.frombuffer(b"".join(examples["words"].to_pylist()), np.uint64)
+    del examples
     terms = np.unique(words)
-    return ExampleIndex(examples["doc_id"].to_numpy(), toxic, sizes, words, counts, terms, *_document_frequencies(docs, terms))
+    term = places(terms, words)[0].astype(np.int32)
+    del words
+    sizes = sizes[sizes > 0]
+    row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return ExampleIndex(ids, toxic, row, term, counts, terms, *_document_frequencies(docs, terms))
 
 
 def _judge(known: ExampleIndex | None, texts: pa.Array) -> tuple[np.ndarray, list]:
