@@ -25,8 +25,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-copy group."""
-    return drop_near_copies(docs)
+    """Keep one document of each near-copy group, linked from a similarity of 0.8 on."""
+    return drop_near_copies(docs, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ sets, never all their pairs.
 
 from __future__ import annotations
 
+import math
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +21,12 @@ from pyspark.sql import functions as F
 from postpulse.llm.common import by_group, connected_components, read, staged
 from postpulse.llm.shingles import mix, shingle_pieces, signatures
 
-#: Coordinates of a signature; one byte of each is kept for counting matches.
+#: Coordinates of a signature at least; one byte of each is kept for counting matches.
 COORDINATES = 64
 
-#: Leading coordinates that a set is posted under.  Two sets with similarity
-#: 0.85 share none of them once in four million times.
-POSTED = 8
-
-#: Coordinates in which a candidate pair agrees at least.  Two sets with
-#: similarity 0.85 agree in fewer about once in two million times.
-MATCHES = 38
+#: How often, at most, two sets of just the wanted similarity share none of the
+#: coordinates they are posted under, and agree in too few of all.
+UNMET, UNMATCHED = 3e-7, 5e-7
 
 #: Shingles that one side of a tile holds, about.
 TILE_SHINGLES = 1_500_000
@@ -35,8 +34,22 @@ TILE_SHINGLES = 1_500_000
 TILE = ["coordinate", "value", "tile_a", "tile_b"]
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+@cache
+def signature_plan(percent: int) -> tuple[int, int, int]:
+    """For sets of this similarity: a signature's coordinates, the leading ones it is posted under, and the least matches of a pair."""
+    same = percent / 100
+    posted = math.ceil(math.log(UNMET) / math.log(1 - same)) if same < 1 else 1
+    coordinates = max(COORDINATES, posted)
+    matches, fewer = 0, (1 - same) ** coordinates
+    while matches < coordinates and fewer <= UNMATCHED:
+        matches += 1
+        fewer += math.comb(coordinates, matches) * same ** matches * (1 - same) ** (coordinates - matches)
+    return coordinates, posted, matches
+
+
+def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Size, fingerprint, posted coordinates and signature of each document's set of distinct shingles."""
+    coordinates, leading, _ = signature_plan(percent)
 
     def describe(batches):
         for batch in batches:
@@ -46,7 +59,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                 flat = np.concatenate(own) if own else shingles
                 starts = np.concatenate([[0], np.cumsum(counts)])
                 some = counts > 0
-                minima = signatures(flat, starts, COORDINATES)
+                minima = signatures(flat, starts, coordinates)
                 at = starts[:-1][some]
                 prints = np.zeros((2, rows), np.int64)
                 posted: list = [None] * rows
@@ -54,7 +67,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                 if len(at):
                     prints[0, some] = np.add.reduceat(mix(flat), at).view(np.int64)
                     prints[1, some] = np.add.reduceat(mix(~flat), at).view(np.int64)
-                    lead = minima[:, :POSTED].view(np.int64).tolist()
+                    lead = minima[:, :leading].view(np.int64).tolist()
                     low = (mix(minima) & np.uint64(255)).astype(np.uint8)
                     for k, row in enumerate(np.flatnonzero(some).tolist()):
                         posted[row], marks[row] = lead[k], low[k].tobytes()
@@ -67,7 +80,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, print_a long, print_b long, posted array<long>, signature binary")
 
 
-def candidate_rows(tile: pa.Table) -> pa.Table | None:
+def candidate_rows(tile: pa.Table, percent: int) -> pa.Table | None:
     """The rows of a tile that agree with another one in enough coordinates.
 
     A pair counts only under the first coordinate it shares, so that it is
@@ -75,15 +88,16 @@ def candidate_rows(tile: pa.Table) -> pa.Table | None:
     """
     if tile.num_rows < 2:
         return None
-    marks = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    coordinates, _, matches = signature_plan(percent)
+    marks = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(-1, coordinates)
     posted = np.array(tile["posted"].to_pylist(), np.int64)
     sizes, block = tile["n_shingles"].to_numpy(), tile["block"].to_numpy()
     coordinate, across = tile["coordinate"][0].as_py(), tile["tile_a"][0].as_py() != tile["tile_b"][0].as_py()
     found = np.zeros(len(sizes), bool)
-    step = max(1, (1 << 24) // (len(sizes) * COORDINATES))
+    step = max(1, (1 << 24) // (len(sizes) * coordinates))
     for a in range(0, len(sizes), step):
         rows = slice(a, a + step)
-        pairs = (marks[rows, None] == marks[None]).sum(2, dtype=np.uint8) >= MATCHES
+        pairs = (marks[rows, None] == marks[None]).sum(2, dtype=np.min_scalar_type(coordinates)) >= matches
         for earlier in range(coordinate):
             pairs &= posted[rows, earlier, None] != posted[None, :, earlier]
         if across:
@@ -133,7 +147,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, size: int, percent: int)
              .withColumn("tile_a", F.least("block", "other")).withColumn("tile_b", F.greatest("block", "other"))
              .drop("other", "blocks"))
     keys = "coordinate int, value long, tile_a int, tile_b int, class_id long"
-    candidates = staged(by_group(tiles, TILE, candidate_rows, keys), "candidates")
+    candidates = staged(by_group(tiles, TILE, lambda tile: candidate_rows(tile, percent), keys), "candidates")
 
     def sets(batches):
         for batch in batches:
@@ -160,7 +174,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 85) -> DataF
     Each row of a repeated id is grouped by its own text.  Rows without an id are never
     linked and always kept.
     """
-    described = staged(shingle_sets(docs, size), "shingle-sets")
+    described = staged(shingle_sets(docs, size, percent), "shingle-sets")
     prints = ["n_shingles", "print_a", "print_b"]
     some = described.where("n_shingles > 0 and doc_id is not null")
     classes = some.groupBy(*prints).agg(F.min("doc_id").alias("class_id"))
