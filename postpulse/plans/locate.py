@@ -83,13 +83,6 @@ def run_extract_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mentions(spark, data_dir)
 
 
-def run_ner_place_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place mentions from the corpus-level statistical recogniser (no gazetteer)."""
-    from postpulse.operators.entities import recognised_places
-
-    return recognised_places(latest_posts(Tables(spark, data_dir).submissions), full_text(), "id")
-
-
 def run_format_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     posts = latest_posts(t.submissions)
