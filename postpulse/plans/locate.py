@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import community_key, full_text
+from postpulse.operators.geography import geocode_in_context, heat_surface
 from postpulse.operators.places import (distinct_places, drop_generic_places, engagement_weight,
                                         format_locations, geocode_places, heat_grid, heat_points,
                                         location_report, map_center, map_markers, mention_counts,
@@ -139,6 +140,17 @@ def run_heat_grid(spark: SparkSession, data_dir: str, cell_degrees: float = 1.0)
     return heat_grid(_located(spark, data_dir).points, cell_degrees)
 
 
+def run_heat_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's smoothed heat layer at four zoom levels."""
+    return heat_surface(_located(spark, data_dir).points)
+
+
+def run_geocode_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place behind each name of a post, namesakes told apart by the post's other places."""
+    t = Tables(spark, data_dir)
+    return geocode_in_context(drop_generic_places(_mentions(spark, data_dir), ordered_terms(t.term_lists, GENERIC_PLACE)), t.gazetteer)
+
+
 def run_places_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions and distinct mentioning posts per community and place name.
 
@@ -151,11 +163,16 @@ def run_places_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("m").alias("mentions"), F.count(F.lit(1)).alias("posts")))
 
 
+def high_risk_mentions(t: Tables) -> DataFrame:
+    """``(id, position, location)`` in posts that contain a high-risk term."""
+    posts = count_risk_terms(latest_posts(t.submissions), ordered_terms(t.term_lists, HIGH_RISK), [])
+    return place_mentions(posts.filter(F.col("high_risk_matches") > 0), t.gazetteer, full_text())
+
+
 def run_high_risk_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocoded places mentioned in posts that contain a high-risk term."""
     t = Tables(spark, data_dir)
-    posts = count_risk_terms(latest_posts(t.submissions), ordered_terms(t.term_lists, HIGH_RISK), [])
-    mentions = place_mentions(posts.filter(F.col("high_risk_matches") > 0), t.gazetteer, full_text())
+    mentions = high_risk_mentions(t)
     per_post = mentions.groupBy("location", "id").agg(F.count(F.lit(1)).alias("m"))
     agg = per_post.groupBy("location").agg(F.sum("m").alias("high_risk_mentions"),
                                            F.count(F.lit(1)).alias("high_risk_posts"))

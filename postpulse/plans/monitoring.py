@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import NON_WS, community_key, full_text, text_or_empty
+from postpulse.operators.geography import place_clusters
 from postpulse.operators.places import drop_generic_places, geocode_places, place_mentions
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.risk import HIGH_RISK as HIGH_RISK_TIER
 from postpulse.operators.risk import count_risk_terms
 from postpulse.operators.tfidf import MAX_FEATURES, TERM_PATTERN
+from postpulse.plans.locate import high_risk_mentions
 from postpulse.plans.pipelines import materialize
 from postpulse.plans.research import iso_week_start, majority_labels, utc_day
 from postpulse.session import fresh_folder
@@ -236,3 +238,29 @@ def run_discover_topics(spark: SparkSession, data_dir: str, topics: int = 10) ->
     t = Tables(spark, data_dir)
     posts = latest_posts(t.submissions).select("id", full_text().alias("full_text"))
     return discover_topics(posts, ordered_terms(t.term_lists, STOP), topics)
+
+
+def crisis_hotspots(mentions: DataFrame, work_dir: str, distance: float = 400.0, least: int = 10) -> DataFrame:
+    """Groups of neighbouring places that many high-risk posts name.
+
+    ``mentions`` are geocoded mentions (``id``, ``location``, ``latitude``,
+    ``longitude``) in high-risk posts.  Returns, for each hotspot, the location
+    that most of them mention (ties by name) with its coordinates, the number
+    of its locations, and of the posts that mention any of them.
+    """
+    mentions = materialize(mentions.select("id", "location", "latitude", "longitude").distinct(), f"{work_dir}/mentions.parquet")
+    held = mentions.join(place_clusters(mentions, work_dir, distance, least), "location")
+    places = held.groupBy("cluster", "location").agg(F.count("*").alias("n"), F.first("latitude").alias("latitude"),
+                                                     F.first("longitude").alias("longitude"))
+    order = Window.partitionBy("cluster").orderBy(F.desc("n"), "location")
+    main = places.withColumn("i", F.row_number().over(order)).where("i = 1")
+    sizes = places.groupBy("cluster").agg(F.count("*").alias("locations"))
+    posts = held.select("cluster", "id").distinct().groupBy("cluster").agg(F.count("*").alias("high_risk_posts"))
+    return (main.join(sizes, "cluster").join(posts, "cluster")
+            .select(F.col("location").alias("main_location"), "latitude", "longitude", "locations", "high_risk_posts"))
+
+
+def run_crisis_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    named = drop_generic_places(high_risk_mentions(t), ordered_terms(t.term_lists, GENERIC_PLACE))
+    return crisis_hotspots(geocode_places(named, t.gazetteer), fresh_folder(spark, "hotspots"))
