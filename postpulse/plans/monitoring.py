@@ -15,6 +15,7 @@ from postpulse.functions.text import NON_WS, community_key, full_text, text_or_e
 from postpulse.operators.geography import place_clusters
 from postpulse.operators.places import drop_generic_places, geocode_places, place_mentions
 from postpulse.operators.posts import latest_posts
+from postpulse.operators.publishing import publishable_areas
 from postpulse.operators.risk import HIGH_RISK as HIGH_RISK_TIER
 from postpulse.operators.risk import count_risk_terms
 from postpulse.operators.tfidf import MAX_FEATURES, TERM_PATTERN
@@ -264,3 +265,11 @@ def run_crisis_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     named = drop_generic_places(high_risk_mentions(t), ordered_terms(t.term_lists, GENERIC_PLACE))
     return crisis_hotspots(geocode_places(named, t.gazetteer), fresh_folder(spark, "hotspots"))
+
+
+def run_publish_place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and authors per area, written for publication; areas that fewer than ten authors name are merged upwards."""
+    t, out = Tables(spark, data_dir), fresh_folder(spark, "areas")
+    mentions = place_mentions(latest_posts(t.submissions), t.gazetteer, full_text(), keep=("author",))
+    named = drop_generic_places(mentions, ordered_terms(t.term_lists, GENERIC_PLACE))
+    return materialize(publishable_areas(geocode_places(named, t.gazetteer), out), f"{out}/areas.parquet")
