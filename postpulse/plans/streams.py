@@ -16,6 +16,7 @@ from postpulse.session import fresh_folder
 from postpulse.sources.tables import Tables
 from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
 from postpulse.streaming import incremental as inc
+from postpulse.streaming.vocabulary import stream_vocabulary
 
 
 def fetched_rows(data_dir: str) -> str:
@@ -50,3 +51,9 @@ def run_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab.write.parquet(f"{state}/vocabulary.parquet")
     vocabulary = spark.read.parquet(f"{state}/vocabulary.parquet")
     return inc.stream_classify(spark, fetched_rows(data_dir), state, t.term_lists, t.lexicon, t.modifiers, vocabulary)
+
+
+def run_stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TF-IDF vocabulary, kept current while fetches stream in."""
+    stops = ordered_terms(Tables(spark, data_dir).term_lists, STOP)
+    return stream_vocabulary(spark, fetched_rows(data_dir), fresh_folder(spark, "stream"), stops)

@@ -15,6 +15,9 @@ idempotent, so the table does not depend on batch sizes, arrival order or
 replays.  Every few batches the log is compacted into a snapshot, and reads
 start from the newest snapshot, so they do not grow with the number of
 batches.
+
+Statistics, alerts and classification know each post's last state from keyed
+state (:mod:`postpulse.streaming.changes`) and read no posts written earlier.
 """
 
 from __future__ import annotations
@@ -24,16 +27,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from postpulse.functions.text import community_key
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.relevance import community_rates, flag_relevant
 from postpulse.operators.risk import count_risk_terms
 from postpulse.sources.tables import SUBMISSIONS
+from postpulse.streaming.changes import first_fetches, post_changes, sortable
 
 BATCH = "batch_id"
 
+#: Columns of a fetched row, as text.
+FETCH = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUBMISSIONS)
+
 
 def fetch_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                  glob: str | None = None) -> DataFrame:
@@ -53,30 +59,33 @@ def _finished(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
     return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """The finished output of all batches below ``path`` as one table, or None when there is none."""
+def _read_batches(spark: SparkSession, path: str, schema: str, batch: str = BATCH) -> DataFrame | None:
+    """The finished output of all batches below ``path`` with their numbers, or None when there is none.
+
+    The schema is given, since empty batches may hold no file to take it from.
+    """
     folders = _finished(spark, path)
     if not folders:
         return None
-    try:
-        return spark.read.option("basePath", path).parquet(*folders).drop("attempt")
-    except AnalysisException:  # only empty batches so far: no file holds a schema
-        return None
+    return spark.read.schema(f"{schema}, {batch} long").option("basePath", path).parquet(*folders).drop("attempt")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (),
-                 again: bool = False) -> None:
-    """Write one batch's output into a new folder, unless an earlier attempt already finished it.
+                 again: bool = False) -> str:
+    """Write one batch's output into a new folder, unless an earlier attempt already finished it; returns its folder.
 
     ``again`` writes a replayed batch once more: a stream with state must run
     its whole batch, and the readers of such output reduce it idempotently.
     """
-    if not again and _finished(df.sparkSession, path, f"{BATCH}={batch_id}"):
-        return
+    done = [] if again else _finished(df.sparkSession, path, f"{BATCH}={batch_id}")
+    if done:
+        return done[0]
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/{BATCH}={batch_id}/attempt=a{uuid.uuid4().hex}")
+    folder = f"{path}/{BATCH}={batch_id}/attempt=a{uuid.uuid4().hex}"
+    writer.parquet(folder)
+    return folder
 
 
 def _run(query_builder, state_dir: str, name: str):
@@ -111,7 +120,7 @@ def post_table_as_of(spark: SparkSession, state_dir: str, before: int | None = N
     after it; older batch folders are skipped by partition pruning.
     """
     upto = None
-    snaps = _read_batches(spark, post_snapshots(state_dir))
+    snaps = _read_batches(spark, post_snapshots(state_dir), FETCH, "upto")
     if snaps is not None:
         if before is not None:
             snaps = snaps.filter(F.col("upto") < before)
@@ -119,7 +128,7 @@ def post_table_as_of(spark: SparkSession, state_dir: str, before: int | None = N
     parts = []
     if upto is not None:
         parts.append(snaps.filter(F.col("upto") == upto).drop("upto"))
-    log = _read_batches(spark, post_log(state_dir))
+    log = _read_batches(spark, post_log(state_dir), FETCH)
     if log is not None:
         if upto is not None:
             log = log.filter(F.col(BATCH) > upto)
@@ -160,77 +169,57 @@ def resume_extract(spark: SparkSession, source: str, state_dir: str, files_per_b
 
 
 # ---------------------------------------------------------------------------
-# Community statistics maintained by deltas.
+# Community statistics kept by sums of changes.
 # ---------------------------------------------------------------------------
 
 STATS_SCHEMA = "community string, total_posts_found bigint, relevant_posts bigint, total_likes bigint, " \
                "total_comments bigint"
 
 
-def _contributions(posts: DataFrame, keywords: list[str], sign: int) -> DataFrame:
-    """Each post's signed contribution to its community's totals."""
-    flagged = flag_relevant(posts, keywords)
-    rel = F.col("relevant")
-    s = F.lit(sign)
-    return flagged.select(
-        community_key("subreddit").alias("community"),
-        s.cast("bigint").alias("total_posts_found"),
-        (F.when(rel, s).otherwise(0)).cast("bigint").alias("relevant_posts"),
-        (F.when(rel, F.coalesce("score", F.lit(0))).otherwise(0) * s).cast("bigint").alias("total_likes"),
-        (F.when(rel, F.coalesce("num_comments", F.lit(0))).otherwise(0) * s).cast("bigint").alias("total_comments"))
-
-
 def stream_community_stats(spark: SparkSession, source: str, state_dir: str, keywords: list[str],
-                           files_per_batch: int | None = None, glob: str | None = None,
-                           compact_every: int = COMPACT_EVERY) -> DataFrame:
+                           files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     """Community totals and rates kept current as fetches arrive; a re-fetch replaces the earlier fetch.
 
-    Per batch: the batch's winners are compared with the current rows of the
-    same ids (read from the post log, restricted to those ids), and only the
-    change — the new winner's contribution minus the replaced one's — is
-    added to the previous batch's totals.
+    Each post's share of its community's totals is its keyed state.  A batch
+    adds the new shares to the previous batch's totals and takes the replaced ones out.
     """
     stats_root = f"{state_dir}/community_stats"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_posts(batch)
-        earlier = post_table_as_of(spark, state_dir, batch_id)
-        if earlier is not None:
-            old = earlier.join(winners.select("id"), "id", "left_semi")
-            merged = latest_posts(old.unionByName(winners))
-            changed = merged.exceptAll(old)
-            replaced = old.join(changed.select("id"), "id", "left_semi")
-        else:
-            changed, replaced = winners, None
-        delta = _contributions(changed, keywords, 1)
-        if replaced is not None:
-            delta = delta.unionByName(_contributions(replaced, keywords, -1))
-        previous = _read_batches(spark, stats_root)
-        if previous is not None:
-            prev_id = previous.filter(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-            base = (previous.filter(F.col(BATCH) == prev_id).drop(BATCH).distinct() if prev_id is not None
-                    else spark.createDataFrame([], STATS_SCHEMA))
-        else:
-            base = spark.createDataFrame([], STATS_SCHEMA)
-        totals = (base.unionByName(delta).groupBy("community")
+    share = "community string, relevant boolean, score long, num_comments long"
+
+    def update(changes: DataFrame, batch_id: int) -> None:
+        rows = changes.select("sign", F.from_json("payload", share).alias("p")).select("sign", "p.*")
+        counted = F.when(F.col("relevant"), F.col("sign")).otherwise(0)
+        delta = rows.select("community", F.col("sign").alias("total_posts_found"), counted.alias("relevant_posts"),
+                            (counted * F.coalesce("score", F.lit(0))).alias("total_likes"),
+                            (counted * F.coalesce("num_comments", F.lit(0))).alias("total_comments"))
+        previous = _last_totals(spark, state_dir, batch_id)
+        totals = (delta.unionByName(previous).groupBy("community")
                   .agg(*[F.sum(c).cast("bigint").alias(c) for c in
                          ("total_posts_found", "relevant_posts", "total_likes", "total_comments")])
                   .filter(F.col("total_posts_found") > 0))
-        _write_batch(totals, stats_root, batch_id)
-        _append_and_compact(spark, state_dir, winners, batch_id, compact_every)
+        _write_batch(totals, stats_root, batch_id, again=True)
 
-    _run(fetch_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(update), state_dir, "stats")
+    flagged = flag_relevant(fetch_stream(spark, source, files_per_batch, glob), keywords)
+    payload = F.to_json(F.struct(community_key("subreddit").alias("community"), "relevant", "score", "num_comments"))
+    _run(post_changes(flagged, payload).writeStream.outputMode("update").foreachBatch(update), state_dir, "stats")
     return latest_community_stats(spark, state_dir)
 
 
+def _last_totals(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Totals after the last batch, or the last one numbered below ``before``."""
+    stats = _read_batches(spark, f"{state_dir}/community_stats", STATS_SCHEMA)
+    if stats is not None and before is not None:
+        stats = stats.filter(F.col(BATCH) < before)
+    last = stats.agg(F.max(BATCH)).first()[0] if stats is not None else None
+    if last is None:
+        return spark.createDataFrame([], STATS_SCHEMA)
+    # A batch that ran twice wrote equal rows twice.
+    return stats.filter(F.col(BATCH) == last).drop(BATCH).distinct()
+
+
 def latest_community_stats(spark: SparkSession, state_dir: str) -> DataFrame:
     """Totals and rates as of the last completed batch."""
-    stats = _read_batches(spark, f"{state_dir}/community_stats")
-    if stats is None:
-        totals = spark.createDataFrame([], STATS_SCHEMA)
-    else:
-        last = stats.agg(F.max(BATCH)).first()[0]
-        totals = stats.filter(F.col(BATCH) == last).drop(BATCH).distinct()
+    totals = _last_totals(spark, state_dir)
     return totals.join(community_rates(totals), "community")
 
 
@@ -238,49 +227,45 @@ def latest_community_stats(spark: SparkSession, state_dir: str) -> DataFrame:
 # High-risk alerts.
 # ---------------------------------------------------------------------------
 
+ALERT = "id string, community string, alert_at timestamp"
+
+
 def stream_high_risk_alerts(spark: SparkSession, source: str, state_dir: str, high_risk: list[str],
                             files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     """One alert per post, raised the first time any fetch of it contains a high-risk term.
 
-    A streaming aggregation keeps, per post, the earliest alerting fetch in
-    Spark's state store (checkpointed with the stream).  Each batch writes the
+    Keyed state holds each post's earliest alerting fetch.  Each batch writes the
     posts whose alert changed; ``alerts_raised`` receives a post only in the
     batch where it first alerted, so restarts never raise it twice.
     """
-    alerting = count_risk_terms(fetch_stream(spark, source, files_per_batch, glob), high_risk, [])
-    first = (alerting.filter(F.col("high_risk_matches") > 0)
-             .groupBy("id")
-             .agg(F.min(F.struct(F.col("fetched_at").alias("alert_at"),
-                                 community_key("subreddit").alias("community"))).alias("a"))
-             .select("id", "a.community", "a.alert_at"))
-    updates_root = f"{state_dir}/alert_updates"
-    raised_root = f"{state_dir}/alerts_raised"
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        seen = _read_batches(spark, raised_root)
-        fresh = batch
-        if seen is not None:
-            fresh = batch.join(seen.filter(F.col(BATCH) < batch_id).select("id"), "id", "left_anti")
-        _write_batch(fresh, raised_root, batch_id)
-        _write_batch(batch, updates_root, batch_id, again=True)
-
-    _run(first.writeStream.outputMode("update").foreachBatch(emit), state_dir, "alerts")
+    alerting = count_risk_terms(fetch_stream(spark, source, files_per_batch, glob), high_risk, []).filter(F.col("high_risk_matches") > 0)
+    at = F.unix_micros("fetched_at")
+    payload = F.concat(F.coalesce(community_key("subreddit"), F.lit("")), F.lit("\0"), at.cast("string"))
+
+    def emit(changes: DataFrame, batch_id: int) -> None:
+        parts = F.split("payload", "\0")
+        alerts = changes.filter("sign = 1").select("id", parts[0].alias("community"), F.timestamp_micros(parts[1].cast("long")).alias("alert_at"), "is_new")
+        written = spark.read.schema(f"{ALERT}, is_new boolean").parquet(_write_batch(alerts, f"{state_dir}/alert_updates", batch_id, again=True))
+        _write_batch(written.filter("is_new").drop("is_new"), f"{state_dir}/alerts_raised", batch_id)
+
+    changes = post_changes(alerting, payload, sortable(at), pick=min)
+    _run(changes.writeStream.outputMode("update").foreachBatch(emit), state_dir, "alerts")
     return current_alerts(spark, state_dir)
 
 
 def raised_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(id, community, alert_at)`` of every alert as it was raised, once per post."""
-    raised = _read_batches(spark, f"{state_dir}/alerts_raised")
+    raised = _read_batches(spark, f"{state_dir}/alerts_raised", ALERT)
     if raised is None:
-        return spark.createDataFrame([], "id string, community string, alert_at timestamp")
+        return spark.createDataFrame([], ALERT)
     return raised.drop(BATCH)
 
 
 def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(id, community, alert_at)``: the earliest alerting fetch of every alerted post."""
-    updates = _read_batches(spark, f"{state_dir}/alert_updates")
+    updates = _read_batches(spark, f"{state_dir}/alert_updates", ALERT)
     if updates is None:
-        return spark.createDataFrame([], "id string, community string, alert_at timestamp")
+        return spark.createDataFrame([], ALERT)
     return (updates.groupBy("id").agg(F.min(F.struct("alert_at", "community")).alias("a"))
             .select("id", "a.community", "a.alert_at"))
 
@@ -290,6 +275,7 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 HOUR = 3600
+HOUR_KEY, HOUR_COUNT = "community string, window_start timestamp, id string, window_day date", "community string, window_start timestamp, posts long"
 LATENESS_SECONDS = 7 * 86_400
 
 
@@ -321,7 +307,7 @@ def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: s
                 .distinct())
         # Partitioned by day, so finalising reads only the days whose windows can close now.
         _write_batch(keys, keys_root, batch_id, partition_by=("window_day",))
-        progress = _read_batches(spark, progress_root)
+        progress = _read_batches(spark, progress_root, "max_fetched_at timestamp")
         before = None
         if progress is not None:
             before = progress.filter(F.col(BATCH) < batch_id).agg(F.max("max_fetched_at")).first()[0]
@@ -332,7 +318,7 @@ def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: s
             return
         span = dt.timedelta(seconds=HOUR + lateness_seconds)
         closes = F.col("window_start") + F.expr(f"INTERVAL {HOUR + lateness_seconds} SECONDS")
-        all_keys = _read_batches(spark, keys_root)
+        all_keys = _read_batches(spark, keys_root, HOUR_KEY)
         if all_keys is None:
             return
         all_keys = all_keys.filter(F.col(BATCH) <= batch_id)
@@ -353,19 +339,19 @@ def stream_hourly_relevant_counts(spark: SparkSession, source: str, state_dir: s
 
 def final_hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Counts of the final windows; a window's count only grows, so the largest is its last."""
-    final = _read_batches(spark, f"{state_dir}/hour_final")
+    final = _read_batches(spark, f"{state_dir}/hour_final", HOUR_COUNT)
     if final is None:
-        return spark.createDataFrame([], "community string, window_start timestamp, posts bigint")
+        return spark.createDataFrame([], HOUR_COUNT)
     return final.groupBy("community", "window_start").agg(F.max("posts").alias("posts"))
 
 
 def hourly_counts(spark: SparkSession, state_dir: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Counts of the final windows, and of those still open."""
     final = final_hourly_counts(spark, state_dir)
-    keys = _read_batches(spark, f"{state_dir}/hour_keys")
+    keys = _read_batches(spark, f"{state_dir}/hour_keys", HOUR_KEY)
     if keys is None:
         return final
-    now = _read_batches(spark, f"{state_dir}/hour_progress").agg(F.max("max_fetched_at")).first()[0]
+    now = _read_batches(spark, f"{state_dir}/hour_progress", "max_fetched_at timestamp").agg(F.max("max_fetched_at")).first()[0]
     closes = F.col("window_start") + F.expr(f"INTERVAL {HOUR + lateness_seconds} SECONDS")
     still_open = keys.filter(closes >= F.lit(now)).groupBy("community", "window_start").agg(
         F.count_distinct("id").alias("posts"))
@@ -384,15 +370,17 @@ def stream_classify(spark: SparkSession, source: str, state_dir: str, term_lists
 
     out_root = f"{state_dir}/classified"
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_posts(batch)
-        done = _read_batches(spark, out_root)
-        if done is not None:
-            fresh = fresh.join(done.filter(F.col(BATCH) < batch_id).select("id"), "id", "left_anti")
-        result = classify(fresh, term_lists, lexicon, modifiers, id_col="id", title="title", body="selftext",
-                          vocabulary=vocabulary)
-        _write_batch(result.drop("full_text"), out_root, batch_id)
-
-    _run(fetch_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(update), state_dir, "classify")
-    done = _read_batches(spark, out_root)
+    def classified(posts: DataFrame) -> DataFrame:
+        return classify(posts, term_lists, lexicon, modifiers, id_col="id", title="title", body="selftext",
+                        vocabulary=vocabulary).drop("full_text")
+
+    def update(fresh: DataFrame, batch_id: int) -> None:
+        # The state is restored by running the batch, which its posts are written for once; classifying reads them often.
+        posts = spark.read.schema(SUBMISSIONS).parquet(_write_batch(fresh, f"{state_dir}/new_posts", batch_id, again=True))
+        _write_batch(classified(posts), out_root, batch_id)
+
+    fresh = first_fetches(fetch_stream(spark, source, files_per_batch, glob))
+    _run(fresh.writeStream.outputMode("update").foreachBatch(update), state_dir, "classify")
+    schema = classified(spark.createDataFrame([], SUBMISSIONS)).schema
+    done = _read_batches(spark, out_root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
     return done.drop(BATCH).dropDuplicates(["id"]) if done is not None else None

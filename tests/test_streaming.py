@@ -3,17 +3,21 @@
 import os
 import tempfile
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import community_key
+from postpulse.functions.text import community_key, full_text
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.relevance import community_rates, community_totals, flag_relevant
 from postpulse.operators.risk import count_risk_terms
-from postpulse.sources.tables import read_table
-from postpulse.sources.terms import HIGH_RISK, KEYWORD, ordered_terms
+from postpulse.operators.tfidf import fit_vocabulary, term_counts
+from postpulse.sources.tables import Tables, read_table
+from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
 from postpulse.streaming import incremental as inc
+from postpulse.streaming.vocabulary import stream_vocabulary, vocabulary_version
 
 
 def split_fetches(small_dir, parts=4):
@@ -100,15 +104,12 @@ def test_hourly_counts_match_batch(spark, small_dir, source):
 
 def test_compacted_log_gives_the_same_tables(spark, small_dir, source):
     folder, _ = source
-    keywords = ordered_terms(read_table(spark, small_dir, "term_lists"), KEYWORD)
     state = tempfile.mkdtemp(prefix="pp-stream-state-", dir="/tmp")
-    got = inc.stream_community_stats(spark, folder, state, keywords, files_per_batch=1, compact_every=2)
+    got = inc.resume_extract(spark, folder, state, files_per_batch=1, compact_every=2)
     snaps = spark.read.option("basePath", f"{state}/post_snapshots").parquet(f"{state}/post_snapshots")
     assert sorted(r.upto for r in snaps.select("upto").distinct().collect()) == [1, 3]
-    totals = community_totals(flag_relevant(latest_posts(read_table(spark, small_dir, "submissions")), keywords))
-    expected = totals.join(community_rates(totals), "community")
-    assert rows(got.select(*expected.columns)) == rows(expected)
-    assert rows(inc.current_post_table(spark, state)) == rows(latest_posts(read_table(spark, small_dir, "submissions")))
+    expected = rows(latest_posts(read_table(spark, small_dir, "submissions")))
+    assert rows(got) == rows(inc.current_post_table(spark, state)) == expected
 
 
 def duplicate_attempt(folder):
@@ -126,7 +127,7 @@ def test_replayed_batches_do_not_count_twice(spark, small_dir, source):
     terms = read_table(spark, small_dir, "term_lists")
     state = tempfile.mkdtemp(prefix="pp-stream-state-", dir="/tmp")
     before = rows(inc.stream_community_stats(spark, folder, state, ordered_terms(terms, KEYWORD), files_per_batch=1))
-    posts_before = rows(inc.current_post_table(spark, state))
+    posts_before = rows(inc.resume_extract(spark, folder, state, files_per_batch=1))
     duplicate_attempt(os.path.join(state, "community_stats"))
     duplicate_attempt(os.path.join(state, "posts"))
     assert rows(inc.latest_community_stats(spark, state)) == before
@@ -181,3 +182,54 @@ def test_a_valid_fetch_that_arrives_after_newer_ones_is_counted(spark):
         counts = inc.stream_hourly_relevant_counts(spark, source, state, ["therapy"])
     assert sorted(r.posts for r in counts.collect()) == [1, 2]
     assert [r.posts for r in inc.final_hourly_counts(spark, state).collect()] == [2]
+
+
+def test_vocabulary_follows_edits_in_any_order(spark, small_dir, tmp_path):
+    """Each batch saves a version; the last equals a fresh fit, whatever the order and the restarts."""
+    table = pq.read_table(os.path.join(small_dir, "submissions.parquet"))
+    stops = ordered_terms(read_table(spark, small_dir, "term_lists"), STOP)
+    posts = latest_posts(read_table(spark, small_dir, "submissions"))
+    expected = rows(fit_vocabulary(term_counts(posts, full_text(), stops)))
+    # Newest first, so that older fetches of a post arrive late, and one part twice.
+    reverse = table.take(list(range(table.num_rows))[::-1])
+    step = -(-table.num_rows // 3)
+    parts = [reverse.slice(k * step, step) for k in range(3)]
+    source, state = tmp_path / "in", f"file://{tmp_path}/state"
+    source.mkdir()
+    for number, part in enumerate([*parts, parts[0]]):
+        pq.write_table(part, source / f"part-{number}.parquet")
+        found = stream_vocabulary(spark, f"file://{source}", state, stops)
+    assert rows(found) == rows(vocabulary_version(spark, state)) == expected
+    first = posts.sparkSession.read.parquet(f"file://{source}/part-0.parquet")
+    assert rows(vocabulary_version(spark, state, 0)) == rows(fit_vocabulary(term_counts(latest_posts(first), full_text(), stops)))
+    # Made-up edit: a post loses all its words.
+    newest = table.slice(0, 1).to_pylist()[0] | {"title": "", "selftext": "", "fetched_at": table["fetched_at"].to_pandas().max() + pd.Timedelta(days=1)}
+    pq.write_table(pa.Table.from_pylist([newest], table.schema), source / "part-9.parquet")
+    found = stream_vocabulary(spark, f"file://{source}", state, stops)
+    assert rows(found) == rows(fit_vocabulary(term_counts(latest_posts(spark.read.parquet(f"file://{source}")), full_text(), stops)))
+
+
+@pytest.mark.parametrize("job", ["stats", "alerts", "classify"])
+def test_a_batch_reads_no_posts_written_before(spark, small_dir, source, monkeypatch, job):
+    """With keyed state, earlier posts may vanish between two batches."""
+    folder, paths = source
+    t = Tables(spark, small_dir)
+    vocabulary = fit_vocabulary(term_counts(latest_posts(t.submissions), full_text(), []))
+    run = {"stats": lambda f, s: inc.stream_community_stats(spark, f, s, ["therapy"]),
+           "alerts": lambda f, s: inc.stream_high_risk_alerts(spark, f, s, ["hopeless", "die"]),
+           "classify": lambda f, s: inc.stream_classify(spark, f, s, t.term_lists, t.lexicon, t.modifiers, vocabulary)}[job]
+    staged, state = (tempfile.mkdtemp(prefix="pp-stream-", dir="/tmp") for _ in range(2))
+    os.link(paths[0], os.path.join(staged, "part-0.parquet"))
+    run(staged, state)
+    earlier = {"stats": "posts", "alerts": "alerts_raised", "classify": "classified"}[job]
+    held = os.path.join(state, earlier)
+    if os.path.isdir(held):
+        os.rename(held, held + "-away")
+    os.link(paths[1], os.path.join(staged, "part-1.parquet"))
+    run(staged, state)
+    if job == "stats":  # keeps no posts at all
+        assert not os.path.exists(held + "-away") and inc.latest_community_stats(spark, state).count()
+        return
+    new = spark.read.parquet(held).select("id").distinct().count()
+    before = spark.read.parquet(held + "-away").select("id")
+    assert new and spark.read.parquet(held).join(before, "id", "left_semi").count() == 0
