@@ -12,7 +12,9 @@ Execution: each token's look-ahead window comes from shifted copies of the
 post's token and separator arrays, zipped before exploding (so exploded rows
 stay small however long the text); tokens are inner-joined to the set of
 first tokens of gazetteer names, n-grams are generated only from those
-starts, and matched against the name set.  Containment is a running maximum over the post's
+starts, and matched against the name set.  A window holds :data:`WINDOW`
+tokens at most: a longer name is found by its first ones and then compared
+whole, so one very long name doesn't widen every row.  Containment is a running maximum over the post's
 candidates, a window partitioned by post id that the post partitioning
 already satisfies.
 """
@@ -28,14 +30,17 @@ TOKEN_CHAR = r"[\p{L}\p{N}]"
 TOKEN = r"[\p{L}\p{N}]+"
 SEPARATOR = r"[^\p{L}\p{N}]+"
 
+#: Tokens looked ahead from each token of a text.
+WINDOW = 4
+
 
 def gazetteer_names(gazetteer: DataFrame) -> DataFrame:
-    """Distinct tokenised names: ``(key, first, n_tokens)``; key is the tokens joined by spaces."""
+    """Distinct tokenised names: ``(key, first, n_tokens, head)``; key is the tokens joined by spaces, head its first few."""
     toks = F.regexp_extract_all(F.col("name"), F.lit(TOKEN), 0)
     return (gazetteer.select(toks.alias("t"))
             .filter(F.size("t") > 0)
             .select(F.array_join("t", " ").alias("key"), F.col("t")[0].alias("first"),
-                    F.size("t").alias("n_tokens"))
+                    F.size("t").alias("n_tokens"), F.array_join(F.slice("t", 1, WINDOW), " ").alias("head"))
             .distinct())
 
 
@@ -52,6 +57,7 @@ def place_mentions(posts: DataFrame, gazetteer: DataFrame, text: Column, id_col:
     if longest == 0:
         return posts.select(F.col(id_col), *keep, F.lit(None).cast("int").alias("position"),
                             F.lit(None).cast("string").alias("location")).filter(F.lit(False))
+    width = min(longest, WINDOW)
     starts = names.groupBy("first").agg(F.max("n_tokens").alias("max_len"))
     keys = names.select("key")
 
@@ -65,11 +71,11 @@ def place_mentions(posts: DataFrame, gazetteer: DataFrame, text: Column, id_col:
         text.rlike(f"^{TOKEN_CHAR}").alias("_tok_first"))
     seps = F.when(F.col("_tok_first"), F.col("_seps_all")).otherwise(F.slice("_seps_all", 2, F.size("_seps_all")))
     staged = staged.select(id_col, *keep, "_toks", seps.alias("_seps"))
-    shifted = [F.slice("_toks", k + 1, F.size("_toks")).alias(f"t{k}") for k in range(longest)]
-    shifted += [F.slice("_seps", k + 1, F.size("_seps")).alias(f"s{k}") for k in range(max(longest - 1, 1))]
+    shifted = [F.slice("_toks", k + 1, F.size("_toks")).alias(f"t{k}") for k in range(width)]
+    shifted += [F.slice("_seps", k + 1, F.size("_seps")).alias(f"s{k}") for k in range(max(width - 1, 1))]
     zipped = staged.select(id_col, *keep, *shifted).select(
-        id_col, *keep, F.arrays_zip(*[f"t{k}" for k in range(longest)],
-                                    *[f"s{k}" for k in range(max(longest - 1, 1))]).alias("_w"))
+        id_col, *keep, F.arrays_zip(*[f"t{k}" for k in range(width)],
+                                    *[f"s{k}" for k in range(max(width - 1, 1))]).alias("_w"))
     exploded = (zipped.select(id_col, *keep, F.posexplode_outer("_w").alias("position", "c"))
                 .filter(F.col("c.t0").isNotNull())
                 .select(id_col, *keep, "position", "c.*"))
@@ -87,11 +93,22 @@ def place_mentions(posts: DataFrame, gazetteer: DataFrame, text: Column, id_col:
                         F.concat(*loc_parts).alias("location"))
 
     cands = (started.select(id_col, *keep, "position", "max_len",
-                            F.explode(F.array(*[gram(m) for m in range(1, longest + 1)])).alias("g"))
+                            F.explode(F.array(*[gram(m) for m in range(1, width + 1)])).alias("g"))
              .filter((F.col("g.m") <= F.col("max_len")) & F.col("g.key").isNotNull())
              .select(id_col, *keep, "position", (F.col("position") + F.col("g.m") - 1).alias("end"),
                      "g.key", "g.location"))
     matched = cands.join(keys, "key", "inner")
+    if longest > width:
+        rest = names.filter(F.col("n_tokens") > width).select(F.col("key").alias("name"), F.col("head").alias("key"), "n_tokens")
+        begun = cands.filter(F.col("end") - F.col("position") + 1 == width).join(rest, "key").join(
+            staged.select(id_col, "_toks", "_seps"), id_col)
+        part = lambda c, n: F.slice(c, F.col("position") + 1, n)
+        pieces = F.zip_with(part("_toks", F.col("n_tokens")), part("_seps", F.col("n_tokens") - 1),
+                            lambda t, s: F.concat(t, F.coalesce(s, F.lit(""))))
+        whole = begun.filter(F.array_join(part("_toks", F.col("n_tokens")), " ") == F.col("name"))
+        matched = matched.unionByName(whole.select(
+            F.col("name").alias("key"), id_col, *keep, "position", (F.col("position") + F.col("n_tokens") - 1).alias("end"),
+            F.array_join(pieces, "").alias("location")))
     earlier = (Window.partitionBy(id_col).orderBy(F.col("position").asc(), F.col("end").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     return (matched.withColumn("_cover", F.max("end").over(earlier))

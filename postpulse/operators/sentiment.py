@@ -24,7 +24,9 @@ Rules, applied per token:
 5. Valences before the first "but" are halved; those after it gain 50%.
 6. '!' (up to four, 0.292 each) and two or more '?' (0.18 each, 0.96 for four
    or more) push a non-zero sum away from zero.
-7. ``compound = s / sqrt(s^2 + 15)`` rounded to 4 places; ``pos``, ``neg``,
+7. With a table of idioms, a phrase that it lists counts once, with its own
+   valence, instead of the words inside it; rules 3 to 5 then apply to its first word.
+8. ``compound = s / sqrt(s^2 + 15)`` rounded to 4 places; ``pos``, ``neg``,
    ``neu`` are the shares of positive mass, negative mass and neutral tokens,
    rounded to 3 places.  Text without tokens scores four zeros.
 
@@ -41,7 +43,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import NON_WS
+from postpulse.functions.text import NON_WS, WS
 
 # Constants of the method (VADER's published values).
 BOOST = 0.293           # booster / dampener increment
@@ -94,11 +96,33 @@ def _shift_right_flag(arr: Column, k: int, n: Column) -> Column:
     return F.slice(F.concat(F.array_repeat(F.lit(False), k), arr), 1, n)
 
 
+def idiom_words(token_rows: DataFrame, texts: DataFrame, idioms: DataFrame) -> DataFrame:
+    """``(_id, i, idiom)``: the words of every idiom found; its valence stands at the first, 0 at the others.
+
+    ``token_rows`` has each token (``tl``) with its place ``i`` and the next one
+    (``n1``), ``texts`` each post's tokens (``_low``), ``idioms`` ``phrase`` and ``valence``.
+    A phrase is found by its first two words and then compared whole, so its
+    length widens no row.  Phrases of one word belong in the lexicon and are
+    ignored; where two overlap, the longer one gives the word's value.
+    """
+    words = F.split(F.lower(F.trim("phrase")), f"{WS}+")
+    listed = (idioms.select(words.alias("words"), "valence").filter(F.size("words") > 1)
+              .groupBy("words").agg(F.max("valence").alias("valence"))
+              .select("words", "valence", F.col("words")[0].alias("tl"), F.col("words")[1].alias("n1")))
+    n = F.size("words")
+    found = (token_rows.select("_id", "i", "tl", "n1").join(listed, ["tl", "n1"]).join(texts.select("_id", "_low"), "_id")
+             .filter(F.slice("_low", F.col("i") + 1, n) == F.col("words")))
+    values = found.select("_id", n.alias("n"), F.posexplode(F.sequence("i", F.col("i") + n - 1)).alias("k", "i"), "valence")
+    best = F.max(F.struct("n", F.when(F.col("k") == 0, F.col("valence")).otherwise(0.0).alias("v")))
+    return values.groupBy("_id", "i").agg(best.alias("b")).select("_id", "i", F.col("b.v").alias("idiom"))
+
+
 def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, text: Column,
-                    id_col: str = "id") -> DataFrame:
+                    id_col: str = "id", idioms: DataFrame | None = None) -> DataFrame:
     """Add ``sentiment_scores`` (struct neg, neu, pos, compound) and ``compound_score``.
 
-    ``posts`` must have a unique ``id_col``.
+    ``posts`` must have a unique ``id_col``.  ``idioms`` is an optional table of
+    phrases with a ``valence`` of their own (rule 7).
     """
     dictionary = sentiment_dictionary(lexicon, modifiers)
     # Each array is computed once per post; the neighbour arrays are shifted
@@ -141,7 +165,13 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 
     d0 = dictionary.filter(F.col("valence").isNotNull()).select(
         F.col("key").alias("tl"), F.col("valence").alias("v0"), F.col("kind").alias("k0"))
-    hits = tok_rows.join(d0, "tl", "inner")
+    if idioms is None:
+        hits = tok_rows.join(d0, "tl", "inner")
+    else:
+        texts = staged.select(F.col(id_col).alias("_id"), "_low")
+        marked = tok_rows.join(idiom_words(tok_rows, texts, idioms), ["_id", "i"], "left")
+        phrases = marked.filter("idiom <> 0").withColumn("v0", F.col("idiom")).withColumn("k0", F.lit(None).cast("string"))
+        hits = marked.filter("idiom is null").join(d0, "tl", "inner").unionByName(phrases).drop("idiom")
     for k in (1, 2, 3):
         dk = dictionary.select(F.col("key").alias(f"p{k}"), F.col("valence").alias(f"v{k}"),
                                F.col("kind").alias(f"k{k}"))

@@ -146,3 +146,18 @@ def test_real_tables_match_brute_force(spark, data_root, folder):
     assert sum(len(v) for v in got.values()) > 0
     for pid, text in texts.items():
         assert sorted(got.get(pid, [])) == brute_force_mentions(text, names), pid
+
+
+def test_a_long_name_widens_no_row(spark, gazetteer):
+    """A made-up name of 40 words is found whole, inside a text and not when cut short."""
+    words = [f"Saint{i}" for i in range(40)]
+    names = gazetteer.unionByName(spark.createDataFrame(
+        [(90, " ".join(words), "GPE", 1.0, 1.0, "long", 0.1), (91, "Saint0 Saint1", "GPE", 1.0, 1.0, "short", 0.1),
+         (92, " ".join(words[:5]), "GPE", 1.0, 1.0, "five", 0.1), (93, "Saint38 Saint39 York", "GPE", 1.0, 1.0, "over the end", 0.1)], GAZ_SCHEMA))
+    whole = "Saint0,  " + "-".join(words[1:])
+    texts = [("a", f"In {whole} York."), ("b", "in " + " ".join(words[:39])), ("c", whole), ("d", "Saint0 Saint1 Saint2 Saint3")]
+    found = place_mentions(spark.createDataFrame(texts, "id string, t string"), names, F.col("t"))
+    assert sorted(map(tuple, found.collect())) == sorted([
+        ("a", 1, whole), ("a", 39, "Saint38-Saint39 York"), ("b", 1, " ".join(words[:5])), ("c", 0, whole), ("d", 0, "Saint0 Saint1")])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "t3#" in plan and "t4#" not in plan

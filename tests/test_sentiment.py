@@ -51,3 +51,20 @@ def test_labels(spark):
     df = spark.createDataFrame([(0.05,), (-0.05,), (0.0499,), (None,)], "c double")
     assert [r.s for r in df.select(label_sentiment("c").alias("s")).collect()] == \
         ["Positive", "Negative", "Neutral", "Neutral"]
+
+
+def test_idioms_replace_their_words(spark, tables):
+    """Idioms with valences made up for the test, one of them long."""
+    lexicon, modifiers = tables
+    long = "awful " + "la " * 40 + "good"
+    idioms = spark.createDataFrame([("Awful good", 3.0), ("kiss of death", -1.5), ("the bomb", 3.0), (long, 1.0), ("good", -4.0), ("good day", 0.0)],
+                                   "phrase string, valence double")
+    cases = {"an awful good show": 3.0, "it was the bomb": 3.0, "kiss of death": -1.5, "not the bomb": -2.22, "the  BOMB but": 1.5,
+             long: 1.0, "good": 2.0, "good day": 0.0, "the bombs": 0.0, "awful": -2.0, "the bomb the bomb": 6.0, "very awful good": 3.293}
+    posts = spark.createDataFrame([(str(i), t) for i, t in enumerate(cases)], "id string, text string")
+    found = score_sentiment(posts, lexicon, modifiers, F.col("text"), idioms=idioms)
+    # The compound score gives the sum back; capitals raise it only among other tokens.
+    expected = {t: round(s / (s * s + 15) ** 0.5, 4) for t, s in (cases | {"the  BOMB but": 1.5}).items()}
+    assert {r.text: r.compound_score for r in found.collect()} == expected
+    plain = score_sentiment(posts, lexicon, modifiers, F.col("text")).collect()
+    assert {r.text: r.compound_score for r in plain}["it was the bomb"] == 0.0
