@@ -6,6 +6,9 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -99,6 +102,40 @@ def fold_term(term: str) -> str:
     return term.translate(_FOLD)
 
 
+#: Longer term lists are searched by an index instead of one by one.
+INDEXED_FROM = 200
+
+#: Characters by which the index finds a term.
+GRAM = 3
+
+
+def _indexed_terms(text: Column, terms: list[str]) -> Column:
+    """:func:`matched_terms` for long lists, in a time that hardly depends on their length.
+
+    Each term is filed under the three neighbouring characters of it that the
+    fewest terms share.  A text looks up its own triples, and only the terms
+    found there are searched in it.  The index is a literal of the query.
+    """
+    triples = {t: [t[i:i + GRAM] for i in range(len(t) - GRAM + 1)] for t in terms}
+    shared = Counter(g for held in triples.values() for g in set(held))
+    buckets: list[list[dict]] = [[] for _ in range(2 * len(terms))]
+    short = []
+    for i, (term, held) in enumerate(triples.items()):
+        entry = {"i": i, "g": min(held, key=lambda g: (shared[g], g)) if held else "", "t": term}
+        (buckets[zlib.crc32(entry["g"].encode()) % len(buckets)] if held else short).append(entry)
+    kind = "array<struct<i:int,g:string,t:string>>"
+    index = F.from_json(F.lit(json.dumps(buckets)), f"array<{kind}>")
+    always = F.from_json(F.lit(json.dumps(short)), kind)
+
+    def found(x: Column) -> Column:
+        own = F.array_distinct(F.regexp_extract_all(x, F.lit(f"(?s)(?=(.{{{GRAM}}}))"), 1))
+        bucket = lambda g: F.element_at(index, (F.crc32(g) % len(buckets) + 1).cast("int"))
+        filed = F.flatten(F.transform(own, lambda g: F.filter(bucket(g), lambda e: (e["g"] == g) & x.contains(e["t"]))))
+        return F.transform(F.array_sort(F.concat(filed, F.filter(always, lambda e: x.contains(e["t"])))), lambda e: e["t"])
+
+    return F.transform(F.array(text), found)[0]
+
+
 def matched_terms(lower_text: Column | str, terms: Sequence[str]) -> Column:
     """The terms found as literal substrings of ``lower_text``, once each, in list order.
 
@@ -108,6 +145,8 @@ def matched_terms(lower_text: Column | str, terms: Sequence[str]) -> Column:
     text = _col(lower_text)
     if not terms:
         return F.array().cast("array<string>")
+    if len(terms) > INDEXED_FROM:
+        return _indexed_terms(text, list(dict.fromkeys(terms)))
     # One literal list, whatever its length; the text is bound once, not computed again for each term.
     listed = F.array(*[F.lit(t) for t in dict.fromkeys(terms)])
     return F.transform(F.array(text), lambda x: F.filter(listed, lambda t: x.contains(t)))[0]

@@ -12,6 +12,7 @@ from postpulse.operators.sentiment import label_sentiment, score_sentiment
 from postpulse.operators.summaries import label_counts, shares, tier_crosstab
 from postpulse.operators.tfidf import (MAX_FEATURES, fit_vocabulary, group_top_terms, term_counts, tfidf_weights,
                                        top_terms)
+from postpulse.session import fresh_folder
 from postpulse.sources.terms import HIGH_RISK, MODERATE, STOP, ordered_terms
 from postpulse.sources.tables import Tables
 
@@ -22,8 +23,16 @@ CLASSIFIED_EXTRA = ["full_text", "sentiment_scores", "compound_score", "sentimen
 def tfidf_tables(posts: DataFrame, text: Column, stop_words: list[str], id_col: str = "id",
                  max_features: int = MAX_FEATURES, keep: tuple[str, ...] = (),
                  vocabulary: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(vocabulary, term counts, weights)`` for a corpus; pass ``vocabulary`` to reuse a fitted one."""
+    """``(vocabulary, term counts, weights)`` for a corpus; pass ``vocabulary`` to reuse a fitted one.
+
+    Fitting and weighing both need the term counts, so these are written once
+    and read back: no text is split into terms twice.
+    """
     tf = term_counts(posts, text, stop_words, id_col, keep)
+    if vocabulary is None:
+        path = f"{fresh_folder(posts.sparkSession, 'terms')}/counts.parquet"
+        tf.write.parquet(path)
+        tf = posts.sparkSession.read.schema(tf.schema).parquet(path)
     vocab = vocabulary if vocabulary is not None else fit_vocabulary(tf, None, max_features, id_col)
     return vocab, tf, tfidf_weights(tf, vocab, id_col)
 
@@ -152,7 +161,8 @@ def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tu
 
 
 def run_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tfidf(spark, data_dir)[0]
+    t = Tables(spark, data_dir)
+    return fit_vocabulary(term_counts(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP)))
 
 
 def run_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,12 @@ def _json_type(v: Column, name: str) -> Column:
 
 
 def parse_dump_lines(dump_lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields, ``author_type`` and a ``valid`` flag."""
+    """Every line with its parsed fields, ``author_type`` and a ``valid`` flag.
+
+    JSON allows an object to repeat a name; the last value counts.  Spark takes
+    that from a session setting, which this switches on.
+    """
+    dump_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json(F.col("body"))
     parsed = dump_lines.select("dump_file", "line_no", "body", v.alias("_v"))
     v = F.col("_v")

@@ -48,3 +48,11 @@ def test_every_line_lands_in_exactly_one_table(spark):
     records, quarantine = ingest_dump_lines(lines)
     assert [r.line_no for r in records.collect()] == [0]
     assert sorted(r.line_no for r in quarantine.collect()) == list(range(1, len(bodies)))
+
+
+def test_repeated_names_take_the_last_value(spark):
+    """Made-up lines; the session's own setting doesn't matter."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    lines = spark.createDataFrame([("f", 1, '{"id":"a","x":1,"x":2,"score":1,"score":7,"author":{"n":1,"n":2}}')], "dump_file string, line_no long, body string")
+    records, quarantine = ingest_dump_lines(lines)
+    assert [(r.id, r.score, r.author) for r in records.collect()] == [("a", 7, None)] and quarantine.count() == 0

@@ -1,12 +1,13 @@
 """Text cleaning and stop-word removal."""
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import clean_text, drop_stop_words, full_text
+from postpulse.functions.text import INDEXED_FROM, _indexed_terms, clean_text, drop_stop_words, full_text, matched_terms
 
 
 def python_clean(text: str) -> str:
@@ -49,3 +50,29 @@ def test_stop_words_keep_order_case_and_repeats(spark):
 def test_full_text_always_has_the_space(spark):
     df = spark.createDataFrame([(None, None), ("a", None), (None, "b")], "title string, selftext string")
     assert [r.f for r in df.select(full_text().alias("f")).collect()] == [" ", "a ", " b"]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=8), st.lists(TEXTS.filter(bool), min_size=1, max_size=30))
+def test_indexed_terms_equal_plain_search(spark, texts, terms):
+    listed = list(dict.fromkeys(terms))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = {r.i: r.m for r in df.select("i", _indexed_terms(F.col("t"), listed).alias("m")).collect()}
+    assert found == {i: [t for t in listed if t in text] for i, text in enumerate(texts)}
+
+
+def test_long_term_lists_take_hardly_longer(spark):
+    words = [f"{a}{b}{c}" for a in "abcdefghijklmnopqrst" for b in "aeiou" for c in range(100)]
+    posts = spark.range(4000, numPartitions=4).select(F.concat_ws(" ", *[F.concat(F.lit("some words "), (F.col("id") * k % 9973).cast("string")) for k in range(1, 30)]).alias("t"))
+
+    def seconds(terms):
+        def search():
+            posts.select(matched_terms("t", terms)).write.format("noop").mode("overwrite").save()
+
+        search()
+        start = time.perf_counter()
+        search()
+        return time.perf_counter() - start
+
+    few, many = seconds(words[:INDEXED_FROM + 1]), seconds(words)
+    assert many < 5 * few + 1
