@@ -37,10 +37,18 @@ def text_parts(text: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """Parts in order as text: texts escaped, attachments as placeholders such as ``<|image|>``."""
-    return F.array_join(F.transform(parts, lambda p: F.when(
-        F.coalesce(p["type"], F.lit("text")) == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), p["type"], F.lit("|>")))), "")
+    """Parts in order as text: texts escaped, attachments as placeholders such as ``<|image|>``.
+
+    An attachment of another type than :data:`UNIT_TOKENS` lists leaves ``<|attachment|>``, so no type can be a control string.
+    """
+    def written(p: Column, i: Column) -> Column:
+        text = escape(F.coalesce(p["text"], F.lit("")))
+        # A control string can't begin in one part and end in the next.
+        parted = F.when(text.endswith("<") & (i < F.size(parts) - 1), F.concat(text, F.lit("\\1"))).otherwise(text)
+        kind = F.when(p["type"].isin(*UNIT_TOKENS), p["type"]).otherwise(F.lit("attachment"))
+        return F.when(F.coalesce(p["type"], F.lit("text")) == "text", parted).otherwise(F.concat(F.lit("<|"), kind, F.lit("|>")))
+
+    return F.array_join(F.transform(parts, written), "")
 
 
 def attachments(parts: Column) -> Column:

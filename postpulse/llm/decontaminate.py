@@ -31,6 +31,9 @@ MAX_ITEMS = 50_000
 #: A window begins at every eighth of an item's size.
 STEPS = 8
 
+#: Items of fewer words are found only in documents that consist of them: runs so short also occur by chance.
+LEAST_WORDS = 4
+
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 20
 _NOTHING = np.uint64(np.iinfo(np.uint64).max)
@@ -43,7 +46,9 @@ def _slot(values: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Signatures of the items by size partition, and their full shingle sets."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
+    def __init__(self, items: list[tuple[int, np.ndarray]], short: dict[int, list[tuple[int, int]]] | None = None):
+        #: Items with fewer words than a shingle: hash of the words and id, by the number of words.
+        self.short = {words: sorted(held) for words, held in (short or {}).items()}
         self.ids = [i for i, _ in items]
         self.sets = [s for _, s in items]
         sizes = np.array([len(s) for s in self.sets])
@@ -78,7 +83,9 @@ class ItemIndex:
                 pair = np.minimum(low[:-1], low[1:])
                 four = np.minimum(pair[:-2], pair[2:])
                 eight = np.minimum(four[:-4], four[4:])
-                window = np.minimum(eight[:len(owner)], low[STEPS:STEPS + len(owner)])
+                # Windows of the smallest items are no longer than these, or most would miss them.
+                short = {1: low, 2: pair, 4: four}.get(self.partitions[partition][0])
+                window = np.minimum(eight[:len(owner)], low[STEPS:STEPS + len(owner)]) if short is None else short[:len(owner)]
                 hits = np.flatnonzero(self.filter(partition, k)[_slot(window)])
                 at = np.searchsorted(minima[:, k], window[hits])
                 until = np.searchsorted(minima[:, k], window[hits], "right")
@@ -107,6 +114,17 @@ class ItemIndex:
                 share = float(np.isin(self.sets[item], own, assume_unique=True).mean())
                 if share >= containment:
                     out.append((first + r, self.ids[item], share))
+        for words, held in self.short.items():
+            known = np.array([h for h, _ in held], np.uint64)
+            for first, rows, runs, offsets in shingle_pieces(texts, words):
+                hits = np.flatnonzero(np.isin(runs, known))
+                # A document of fewer words has its whole sequence as its only run, which equals no item here.
+                row = np.searchsorted(offsets, hits, "right") - 1
+                for r, run in sorted(set(zip(row.tolist(), runs[hits].tolist()))):
+                    at = int(np.searchsorted(known, np.uint64(run)))
+                    while at < len(held) and held[at][0] == run:
+                        out.append((first + r, held[at][1], 1.0))
+                        at += 1
         return out
 
 
@@ -115,11 +133,18 @@ def _indexes(items: DataFrame, size: int, max_items: int) -> list[Broadcast]:
     passes, out = max(1, -(-items.count() // max_items)), []
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).select("item_id", "text").toArrow()
-        sets = []
-        for first, n, shingles, offsets in shingle_pieces(rows["text"].combine_chunks(), size) if len(rows) else ():
+        sets, texts = [], rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string())
+        words = np.concatenate([np.diff(offsets) for *_, offsets in shingle_pieces(texts, 1)] or [np.zeros(0, np.int64)])
+        few = (words >= LEAST_WORDS) & (words < size)
+        for first, n, shingles, offsets in shingle_pieces(texts, size):
             sets += [(rows["item_id"][first + k].as_py(), np.unique(shingles[offsets[k]:offsets[k + 1]]))
-                     for k in range(n) if offsets[k + 1] > offsets[k]]
-        out.append(items.sparkSession.sparkContext.broadcast(ItemIndex(sets)))
+                     for k in range(n) if offsets[k + 1] > offsets[k] and not few[first + k]]
+        short: dict[int, list[tuple[int, int]]] = {}
+        for count in np.unique(words[few]).tolist():
+            own = np.flatnonzero(few & (words == count))
+            for first, _, runs, _ in shingle_pieces(texts.take(pa.array(own)), count):
+                short.setdefault(count, []).extend((run, rows["item_id"][int(own[first + k])].as_py()) for k, run in enumerate(runs.tolist()))
+        out.append(items.sparkSession.sparkContext.broadcast(ItemIndex(sets, short)))
     return out
 
 
@@ -129,7 +154,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, containment: fl
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other
     columns are ignored.  Returns ``doc_id``, ``item_id`` and ``containment``.  Texts that
     are null or have no words match nothing.  An item of fewer words than ``size``
-    is found only in documents that consist of it.
+    is found where all of them stand in a row, and below :data:`LEAST_WORDS` words only in documents that consist of it.
     """
 
     def search(index: Broadcast):

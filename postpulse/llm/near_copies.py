@@ -72,12 +72,12 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     for k, row in enumerate(np.flatnonzero(some).tolist()):
                         posted[row], marks[row] = lead[k], low[k].tobytes()
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(first, rows), "n_shingles": counts, "print_a": prints[0],
+                    "doc_id": batch["doc_id"].slice(first, rows), "text_key": batch["text_key"].slice(first, rows), "n_shingles": counts, "print_a": prints[0],
                     "print_b": prints[1], "posted": pa.array(posted, pa.list_(pa.int64())),
                     "signature": pa.array(marks, pa.binary())})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, print_a long, print_b long, posted array<long>, signature binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        describe, "doc_id long, text_key long, n_shingles long, print_a long, print_b long, posted array<long>, signature binary")
 
 
 def candidate_rows(tile: pa.Table, percent: int) -> pa.Table | None:
@@ -163,6 +163,23 @@ def similar_links(docs: DataFrame, classes: DataFrame, size: int, percent: int)
     return by_group(full, TILE, lambda tile: linked_rows(tile, percent), "a long, b long")
 
 
+def near_copy_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """:func:`near_copy_groups` with ``text_key``, a hash of the row's text."""
+    described = staged(shingle_sets(docs, size, percent), "shingle-sets")
+    prints = ["n_shingles", "print_a", "print_b"]
+    some = described.where("n_shingles > 0 and doc_id is not null")
+    classes = some.groupBy(*prints).agg(F.min("doc_id").alias("class_id"))
+    members = staged(some.join(classes, prints).select("doc_id", "text_key", "n_shingles", "posted", "signature", "class_id"), "members")
+    links = similar_links(docs, members.where("doc_id = class_id"), size, percent)
+    components = connected_components(links)
+    named = members.select("doc_id", "text_key", "n_shingles", "class_id").join(
+        components.withColumnRenamed("id", "class_id"), "class_id", "left")
+    single = described.where("n_shingles = 0 or doc_id is null")
+    return named.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")).union(
+        single.select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"))).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """Group documents linked by ``percent`` * union <= 100 * intersection of their ``size``-word shingle sets.
 
@@ -174,30 +191,23 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 85) -> DataF
     Each row of a repeated id is grouped by its own text.  Rows without an id are never
     linked and always kept.
     """
-    described = staged(shingle_sets(docs, size, percent), "shingle-sets")
-    prints = ["n_shingles", "print_a", "print_b"]
-    some = described.where("n_shingles > 0 and doc_id is not null")
-    classes = some.groupBy(*prints).agg(F.min("doc_id").alias("class_id"))
-    members = staged(some.join(classes, prints).select("doc_id", "n_shingles", "posted", "signature", "class_id"), "members")
-    links = similar_links(docs, members.where("doc_id = class_id"), size, percent)
-    components = connected_components(links)
-    named = members.select("doc_id", "n_shingles", "class_id").join(
-        components.withColumnRenamed("id", "class_id"), "class_id", "left")
-    single = described.where("n_shingles = 0 or doc_id is null")
-    return named.select("doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")).union(
-        single.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    return near_copy_rows(docs, size, percent).drop("text_key")
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
     """``docs`` with all its columns, reduced to one document of each near-copy group.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays.  Where an id has several
+    texts, only those that are copies go.
     """
-    dropped = staged(near_copy_groups(docs, size, percent).where("not kept").select("doc_id").distinct(), "near-copies")
+    dropped = staged(near_copy_rows(docs, size, percent).where("not kept").select("doc_id", "text_key").distinct(), "near-copies")
+    key = "text_key"
+    while key in docs.columns:
+        key += "_"
     # One shuffle of the texts serves both steps.
-    single = docs.withColumn("_text_key", F.xxhash64("text")).repartition("doc_id").dropDuplicates(["doc_id", "_text_key"])
-    return single.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    single = docs.withColumn(key, F.xxhash64("text")).repartition("doc_id").dropDuplicates(["doc_id", key])
+    return single.join(dropped.withColumnRenamed("text_key", key).hint("merge"), ["doc_id", key], "left_anti").select(
+        *(F.col(f"`{c}`") for c in docs.columns))
 
 
 def run_near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

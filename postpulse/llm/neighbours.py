@@ -67,13 +67,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     precision, nearest first and ties to the smaller id; fewer rows where there
     are fewer candidates.  A query's own id is never its neighbour.  Vectors
     that are null or zero, or hold a null, infinity or NaN, and rows without an id
-    take no part; a vector meets only those of its own length.
+    take no part; a vector meets only those of its own length.  Of an id's
+    different vectors the first in order counts.
     """
 
     def usable(df: DataFrame) -> DataFrame:
         bad = "x -> x is null or isnan(x) or abs(x) = double('infinity')"
         return df.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(
-            f"vec_id is not null and v is not null and not exists(v, {bad}) and exists(v, x -> x <> 0)")
+            f"vec_id is not null and v is not null and not exists(v, {bad}) and exists(v, x -> x <> 0)").groupBy("vec_id").agg(
+            F.min("v").alias("v"))
 
     def blocked(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
         blocks = max(1, -(-df.count() // size))

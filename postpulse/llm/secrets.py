@@ -108,13 +108,17 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 def redact_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """``docs`` with live secrets replaced in ``text``; all rows and columns stay, and ``n_chars``, if there, is kept true."""
     live = (find_secrets(docs, repository, owner).where(F.exists("spans", lambda s: s["live"]))
-            .select(F.col("doc_id").alias("secret_id"), "text_key", "spans").dropDuplicates(["secret_id", "text_key"]))
+            .select("doc_id", "text_key", "spans").dropDuplicates(["doc_id", "text_key"]))
     live = staged(live, "live-secrets")
-    joined = docs.join(live.hint("merge"), F.col("doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64("text") == F.col("text_key")), "left")
-    text = F.when(F.col("spans").isNotNull(), redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.col("spans").isNotNull(), F.length(text).cast("long")).otherwise(F.col("n_chars"))
+    # Both sides are named, so that columns of the documents may have any name.
+    own = lambda c: F.col(f"docs.`{c}`")
+    spans = F.col("live.spans")
+    joined = docs.alias("docs").join(live.hint("merge").alias("live"), own("doc_id").eqNullSafe(F.col("live.doc_id")) & (
+        F.xxhash64(own("text")) == F.col("live.text_key")), "left")
+    text = F.when(spans.isNotNull(), redact(own("text"), spans)).otherwise(own("text"))
+    changed = {"text": text, "n_chars": F.when(spans.isNotNull(), F.length(text).cast("long")).otherwise(own("n_chars"))
                if "n_chars" in docs.columns else None}
-    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    return joined.select(*(changed[c].alias(c) if c in changed else own(c) for c in docs.columns))
 
 
 def run_find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
