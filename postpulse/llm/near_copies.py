@@ -28,8 +28,9 @@ COORDINATES = 64
 #: coordinates they are posted under, and agree in too few of all.
 UNMET, UNMATCHED = 3e-7, 5e-7
 
-#: Shingles that one side of a tile holds, about.
-TILE_SHINGLES = 1_500_000
+#: Shingles and sets that one side of a tile holds, about.  A tile's sets are
+#: compared with each other, so many short ones must not meet in one task.
+TILE_SHINGLES, TILE_SETS = 1_500_000, 4_096
 
 TILE = ["coordinate", "value", "tile_a", "tile_b"]
 
@@ -140,7 +141,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, size: int, percent: int)
     """Links (``a``, ``b``) between the classes whose sets are similar; connected where any chain of pairs is."""
     postings = classes.select("class_id", "n_shingles", "posted", "signature", F.posexplode("posted").alias("coordinate", "value"))
     shared = (postings.groupBy("coordinate", "value").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-              .where("n > 1").select("coordinate", "value", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks")))
+              .where("n > 1").select("coordinate", "value", F.ceil(F.greatest(F.col("total") / TILE_SHINGLES, F.col("n") / TILE_SETS)).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     tiles = (postings.join(shared, ["coordinate", "value"]).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -20,7 +20,6 @@ from postpulse.llm.tokens import encoder, vocabulary_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECE_TYPES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
-PLACED = PIECES + ", sequence_id long, offset long"
 
 #: Pieces packed together by one task. Each such group leaves at most a few
 #: sequences partly empty out of several thousand.
@@ -94,7 +93,8 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_pieces: int = GROUP_PIEC
                 .append_column("offset", pa.array(offset)))
 
     keyed = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return by_group(keyed, ["packing_group"], place, PLACED)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return by_group(keyed, ["packing_group"], place, f"{columns}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -102,6 +102,37 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     return pack(staged(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces"), capacity)
 
 
+def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """:func:`pack_documents` with ``ids``, each piece's token ids: all that a training run reads.
+
+    The ids of a sequence are those of its pieces by ``offset``.  Texts are
+    tokenised once; only sizes are packed, and the ids join their places.
+    """
+    end = np.uint32(end_id).tobytes()
+
+    def encode(batches):
+        ids_of = encoder(tokenizer).encode
+        for batch in batches:
+            for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
+                texts = [ids_of(t.as_py()) + end for t in part["text"]]
+                lengths = np.array([len(t) // 4 for t in texts])
+                pieces = -(-lengths // capacity)
+                piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(capacity, np.repeat(lengths, pieces) - piece * capacity)
+                flat = b"".join(texts)
+                offsets = np.concatenate([[0], np.cumsum(length)])
+                checks = [zlib.crc32(memoryview(flat)[4 * a:4 * b]) for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+                rows = pa.array(np.repeat(np.arange(len(texts)), pieces))
+                yield pa.record_batch([part["doc_id"].take(rows), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(length),
+                                       pa.array(checks, pa.int64()), ids], [*PIECE_TYPES, "ids"])
+
+    found = docs.select("doc_id", "text").mapInArrow(encode, f"{PIECES}, ids array<int>")
+    pieces = staged(found.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    placed = pack(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("row", "ids").hint("merge"), "row").drop("row")
+
+
 def run_pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into sequences of 4,096 tokens."""
     return pack_documents(read(spark, data_dir, "documents"), vocabulary_path("word_bpe_49k.json"))

@@ -1,13 +1,19 @@
 """Odd input of the training-data operators: clashing columns, repeated ids, split control strings, very short items."""
 
+import zlib
+from collections import defaultdict
+
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from postpulse.llm.chat import conversation_digest, format_conversations
 from postpulse.llm.decontaminate import drop_leaks, find_leaks
 from postpulse.llm.near_copies import drop_near_copies, near_copy_groups
 from postpulse.llm.neighbours import nearest_neighbours
+from postpulse.llm.packing import packed_sequences
 from postpulse.llm.secrets import redact_secrets
+from postpulse.llm.tokens import vocabulary_path
 
 # Made up for the tests; no real credential.
 KEY = "AKIA" + "Z9" * 10
@@ -71,3 +77,32 @@ def test_short_items_are_found_inside_long_texts(spark):
 @pytest.mark.parametrize("run", [lambda d: nearest_neighbours(d, d), lambda d: redact_secrets(d), lambda d: drop_near_copies(d)])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, vec_id long, text string, source string, embedding array<float>")).count() == 0
+
+
+def test_sequences_hold_every_documents_ids(spark):
+    texts = [prose(i, 40 * i) for i in range(1, 30)] + [None, "", prose(3, 120), prose(5, 4_000)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, "one two")]
+    path = vocabulary_path("word_bpe_49k.json")
+    found = packed_sequences(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int").repartition(3), path, 512).collect()
+    plain, held, sequences = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
+    for r in sorted(found, key=lambda r: r.start):
+        assert len(r.ids) == r.length <= 512 and zlib.crc32(np.array(r.ids, np.int32).tobytes()) == r.ids_crc32
+        held[r.doc_id].append(r.ids)
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for i, text in rows:
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
+        assert sorted(sum(held[i], [])) == sorted(ids * (2 if i == 3 else 1))
+        assert i == 3 or sum(held[i], []) == ids
+    for pieces in sequences.values():
+        assert [o for o, _ in sorted(pieces)] == np.cumsum([0] + [n for _, n in sorted(pieces)])[:-1].tolist()
+
+
+def test_many_short_texts_with_a_common_shingle(spark, monkeypatch):
+    """Small tiles give the same groups as one large one."""
+    import postpulse.llm.near_copies as nc
+
+    rng = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, f"the very same five words {rng.integers(60)} {rng.integers(3)}") for i in range(400)], "doc_id long, text string")
+    expected = sorted(map(tuple, near_copy_groups(docs, percent=80).collect()))
+    monkeypatch.setattr(nc, "TILE_SETS", 30)
+    assert sorted(map(tuple, near_copy_groups(docs, percent=80).collect())) == expected
