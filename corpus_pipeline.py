@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postpulse.llm.common import read, staged
 from postpulse.llm.decontaminate import drop_leaks
 from postpulse.llm.near_copies import drop_near_copies
-from postpulse.llm.packing import pack_documents
+from postpulse.llm.packing import packed_sequences
 from postpulse.llm.secrets import redact_secrets
 from postpulse.llm.tokens import vocabulary_path
 from postpulse.llm.toxicity import drop_toxic, held_out
@@ -41,7 +41,7 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 4,096."""
-    return pack_documents(docs, vocabulary_path("word_bpe_49k.json"))
+    return packed_sequences(docs, vocabulary_path("word_bpe_49k.json"))
 
 
 STAGES = [
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``; returns where each piece of a document lies in the packed sequences."""
+    """All stages over ``documents``; returns each piece of a document, with its token ids and its place in the packed sequences."""
     docs = read(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
