@@ -104,12 +104,16 @@ def majority_labels(annotations: DataFrame) -> DataFrame:
             .select("post_id", F.col("v")[0]["label"].alias("majority_label")))
 
 
+def annotated_posts(t: Tables) -> DataFrame:
+    """Current rows of the posts that annotators saw; fetches of other posts are dropped before the grouping."""
+    return latest_posts(t.submissions.join(t.annotations.select(F.col("post_id").alias("id")), "id", "left_semi"))
+
+
 def run_high_risk_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts counted by (high-risk term rule fired, annotators' majority label)."""
     t = Tables(spark, data_dir)
     labels = majority_labels(t.annotations)
-    labelled = t.submissions.join(t.annotations.select(F.col("post_id").alias("id")), "id", "left_semi")
-    posts = count_risk_terms(latest_posts(labelled), ordered_terms(t.term_lists, HIGH_RISK), [])
+    posts = count_risk_terms(annotated_posts(t), ordered_terms(t.term_lists, HIGH_RISK), [])
     joined = posts.select(F.col("id").alias("post_id"), (F.col("high_risk_matches") > 0).alias("rule_high_risk")) \
         .join(labels, "post_id", "inner")
     return joined.groupBy("rule_high_risk", "majority_label").agg(F.count(F.lit(1)).alias("posts"))
@@ -161,6 +165,6 @@ def predict_risk(model, posts: DataFrame) -> DataFrame:
 def run_train_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a tier classifier from annotators' majority labels and predict a tier for every post."""
     t = Tables(spark, data_dir)
-    posts = latest_posts(t.submissions).select("id", full_text().alias("full_text"))
-    model = train_risk_classifier(posts, majority_labels(t.annotations), ordered_terms(t.term_lists, STOP))
-    return predict_risk(model, posts)
+    text = full_text().alias("full_text")
+    model = train_risk_classifier(annotated_posts(t).select("id", text), majority_labels(t.annotations), ordered_terms(t.term_lists, STOP))
+    return predict_risk(model, latest_posts(t.submissions).select("id", text))
