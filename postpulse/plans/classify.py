@@ -10,8 +10,8 @@ from postpulse.operators.posts import latest_posts
 from postpulse.operators.risk import count_risk_terms, risk_level
 from postpulse.operators.sentiment import label_sentiment, score_sentiment
 from postpulse.operators.summaries import label_counts, shares, tier_crosstab
-from postpulse.operators.tfidf import (MAX_FEATURES, fit_vocabulary, group_top_terms, term_counts, tfidf_weights,
-                                       top_terms)
+from postpulse.operators.tfidf import (MAX_FEATURES, corpus_counts, corpus_vocabulary, counted_terms, fit_vocabulary,
+                                       group_top_terms, leading_terms, term_counts, tfidf_weights, top_terms, weighted_terms)
 from postpulse.session import fresh_folder
 from postpulse.sources.terms import HIGH_RISK, MODERATE, STOP, ordered_terms
 from postpulse.sources.tables import Tables
@@ -152,6 +152,18 @@ def run_community_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFra
                  F.round(F.count_if(negative) / F.count(F.lit(1)), 4).alias("negative_share")))
 
 
+def corpus_terms(posts: DataFrame, stop_words: list[str], keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(vocabulary, terms)`` of posts with one row each: ``terms`` has ``id``, ``keep`` and the text's ``counted`` terms.
+
+    Fitting and weighing both need the counts, so these are written once and read back.
+    """
+    counted = posts.select("id", *keep, counted_terms(full_text(), stop_words).alias("counted"))
+    path = f"{fresh_folder(posts.sparkSession, 'terms')}/counts.parquet"
+    counted.write.parquet(path)
+    terms = posts.sparkSession.read.schema(counted.schema).parquet(path)
+    return corpus_vocabulary(corpus_counts(terms, F.col("counted"))), terms
+
+
 def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     posts = latest_posts(t.submissions)
@@ -160,6 +172,14 @@ def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tu
     return tfidf_tables(posts, full_text(), ordered_terms(t.term_lists, STOP), "id", keep=keep)
 
 
+def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts (``id``, ``community``) with their ``weighted`` vocabulary terms."""
+    t = Tables(spark, data_dir)
+    posts = latest_posts(t.submissions).withColumn("community", community_key("subreddit"))
+    vocabulary, terms = corpus_terms(posts, ordered_terms(t.term_lists, STOP), ("community",))
+    return terms.select("id", "community", weighted_terms(F.col("counted"), vocabulary).alias("weighted"))
+
+
 def run_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return fit_vocabulary(term_counts(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP)))
@@ -175,5 +195,4 @@ def run_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_community_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, weights = _tfidf(spark, data_dir, keep=("community",))
-    return group_top_terms(weights, "community", 10)
+    return group_top_terms(_weighted(spark, data_dir).select("community", F.inline("weighted")), "community", 10)

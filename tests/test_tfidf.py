@@ -2,9 +2,12 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.tfidf import fit_vocabulary, group_top_terms, term_counts, tfidf_weights, top_terms
+from postpulse.operators.tfidf import (corpus_counts, corpus_vocabulary, counted_terms, fit_vocabulary, group_top_terms,
+                                       leading_terms, term_counts, tfidf_weights, top_terms, weighted_terms)
+from postpulse.plans import classify
 
 
 def test_worked_weights_and_norms(spark):
@@ -35,3 +38,25 @@ def test_group_top_terms_ranks_from_one(spark):
                               "community string, term string, weight double")
     got = [(r.community, r.term_rank, r.term) for r in group_top_terms(w, "community", 2).orderBy("community", "term_rank").collect()]
     assert got == [("g", 1, "a"), ("g", 2, "b"), ("h", 1, "c")]
+
+
+def test_terms_of_a_row_equal_those_of_grouped_rows(spark):
+    posts = spark.createDataFrame([("1", "apple Apple banana the"), ("2", "Banana cherry! \u00e9t\u00e9 a"), ("3", "the"), ("4", "")],
+                                  "id string, text string")
+    tf = term_counts(posts, F.col("text"), ["the"])
+    counted = counted_terms(F.col("text"), ["the"])
+    vocab = fit_vocabulary(tf, max_features=3)
+    assert sorted(corpus_vocabulary(corpus_counts(posts, counted), 3).collect()) == sorted(vocab.collect())
+    weighted = posts.select("id", weighted_terms(counted, vocab).alias("w"))
+    rounded = lambda df: sorted((r.id, r.term, round(r.weight, 12)) for r in df.collect())
+    assert rounded(weighted.select("id", F.inline("w"))) == rounded(tfidf_weights(tf, vocab).select("id", "term", "weight"))
+    assert sorted(weighted.select("id", leading_terms(F.col("w"), 2)).collect()) == sorted(top_terms(tf, vocab, 2).collect())
+
+
+@pytest.mark.parametrize("job, key", [("community_top_terms", "community")])
+def test_no_task_gathers_the_terms_of_many_posts(spark, small_dir, capsys, job, key):
+    """Groups, sorts and windows by post hold all terms that a task reads; only small groups by term or community stay."""
+    getattr(classify, f"run_{job}")(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    gathered = [line for line in plan.splitlines() if any(step in line for step in ("Aggregate(keys=[id#", "Window [", "Sort [id#"))]
+    assert all(key and f"[{key}#" in line for line in gathered), gathered
