@@ -186,7 +186,7 @@ def run_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tfidf(spark, data_dir)[2].select("id", "term", "weight")
+    return _weighted(spark, data_dir).select("id", F.inline("weighted"))
 
 
 def run_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
