@@ -190,8 +190,7 @@ def run_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab, tf, _ = _tfidf(spark, data_dir)
-    return top_terms(tf, vocab, 10, "id")
+    return _weighted(spark, data_dir).select("id", leading_terms(F.col("weighted"), 10).alias("top_terms"))
 
 
 def run_community_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
