@@ -164,14 +164,6 @@ def corpus_terms(posts: DataFrame, stop_words: list[str], keep: tuple[str, ...]
     return corpus_vocabulary(corpus_counts(terms, F.col("counted"))), terms
 
 
-def _tfidf(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
-    t = Tables(spark, data_dir)
-    posts = latest_posts(t.submissions)
-    if keep:
-        posts = posts.withColumn("community", community_key("subreddit"))
-    return tfidf_tables(posts, full_text(), ordered_terms(t.term_lists, STOP), "id", keep=keep)
-
-
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posts (``id``, ``community``) with their ``weighted`` vocabulary terms."""
     t = Tables(spark, data_dir)
@@ -182,7 +174,7 @@ def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return fit_vocabulary(term_counts(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP)))
+    return corpus_terms(latest_posts(t.submissions), ordered_terms(t.term_lists, STOP))[0]
 
 
 def run_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:

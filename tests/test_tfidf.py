@@ -53,7 +53,8 @@ def test_terms_of_a_row_equal_those_of_grouped_rows(spark):
     assert sorted(weighted.select("id", leading_terms(F.col("w"), 2)).collect()) == sorted(top_terms(tf, vocab, 2).collect())
 
 
-@pytest.mark.parametrize("job, key", [("community_top_terms", "community"), ("tfidf_weights", None), ("top_terms", None)])
+@pytest.mark.parametrize("job, key", [("fit_vocabulary", "term"), ("tfidf_weights", None), ("top_terms", None),
+                                      ("community_top_terms", "community")])
 def test_no_task_gathers_the_terms_of_many_posts(spark, small_dir, capsys, job, key):
     """Groups, sorts and windows by post hold all terms that a task reads; only small groups by term or community stay."""
     getattr(classify, f"run_{job}")(spark, small_dir).explain()
