@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import text_or_empty
-from postpulse.operators.tfidf import MAX_FEATURES, ranked_vocabulary, term_counts
+from postpulse.operators.tfidf import MAX_FEATURES, corpus_counts, corpus_vocabulary, counted_terms
 from postpulse.streaming.changes import post_changes
 from postpulse.streaming.incremental import _finished, _run, fetch_stream
 
@@ -29,8 +29,7 @@ def vocabulary_version(spark: SparkSession, state_dir: str, version: int | None
         counts = spark.createDataFrame([], COUNTS)
     else:
         counts = spark.read.schema(COUNTS).parquet(saved[max(saved) if version is None else version])
-    posts = counts.where("term is null").agg(F.coalesce(F.sum("doc_freq"), F.lit(0))).scalar()
-    return ranked_vocabulary(counts.where("term is not null and total_count > 0"), posts, max_features)
+    return corpus_vocabulary(counts, max_features)
 
 
 def stream_vocabulary(spark: SparkSession, source: str, state_dir: str, stop_words: list[str], files_per_batch: int | None = None,
@@ -46,11 +45,9 @@ def stream_vocabulary(spark: SparkSession, source: str, state_dir: str, stop_wor
 
     def update(changes: DataFrame, batch_id: int) -> None:
         # Title and body stay apart in the payload, so that equal fetches compare like posts do.
-        counted = changes.select("id", "sign", F.translate("payload", "\0", " ").alias("text"))
-        terms = term_counts(counted, F.col("text"), stop_words, "id", keep=("sign",)).where("term is not null")
-        delta = terms.groupBy("term").agg(F.sum(F.col("tf") * F.col("sign")).alias("total_count"), F.sum("sign").alias("doc_freq"))
-        posts = changes.agg(F.coalesce(F.sum("sign"), F.lit(0)).alias("doc_freq"))
-        rows = delta.unionByName(posts.select(F.lit(None).cast("string").alias("term"), F.col("doc_freq").alias("total_count"), "doc_freq"))
+        text = F.translate("payload", "\0", " ")
+        # One pass over the changes: each further one would run the keyed state again.
+        rows = corpus_counts(changes, counted_terms(text, stop_words), F.col("sign"))
         before = {v: f for v, f in _versions(spark, state_dir).items() if v < batch_id}
         if before:
             rows = rows.unionByName(spark.read.schema(COUNTS).parquet(before[max(before)]))

@@ -16,6 +16,7 @@ from postpulse.operators.risk import count_risk_terms
 from postpulse.operators.tfidf import fit_vocabulary, term_counts
 from postpulse.sources.tables import Tables, read_table
 from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
+from postpulse.streaming import changes, vocabulary
 from postpulse.streaming import incremental as inc
 from postpulse.streaming.vocabulary import stream_vocabulary, vocabulary_version
 
@@ -233,3 +234,24 @@ def test_a_batch_reads_no_posts_written_before(spark, small_dir, source, monkeyp
     new = spark.read.parquet(held).select("id").distinct().count()
     before = spark.read.parquet(held + "-away").select("id")
     assert new and spark.read.parquet(held).join(before, "id", "left_semi").count() == 0
+
+
+def state_rows(monkeypatch, module):
+    """The streams that ``module`` runs from now on: for each, the states that its last batch with fetches wrote."""
+    seen, run = [], inc._run
+
+    def watched(*args):
+        query = run(*args)
+        seen.append(max(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress))
+        return query
+
+    monkeypatch.setattr(module, "_run", watched)
+    return seen
+
+
+def test_a_vocabulary_batch_runs_its_state_once(spark, small_dir, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "GROUPS", 7, raising=False)
+    seen = state_rows(monkeypatch, vocabulary)
+    found = stream_vocabulary(spark, source[0], f"file://{tmp_path}/state", [])
+    assert seen == [7]
+    assert rows(found) == rows(fit_vocabulary(term_counts(latest_posts(read_table(spark, small_dir, "submissions")), full_text(), [])))
