@@ -255,3 +255,14 @@ def test_a_vocabulary_batch_runs_its_state_once(spark, small_dir, source, tmp_pa
     found = stream_vocabulary(spark, source[0], f"file://{tmp_path}/state", [])
     assert seen == [7]
     assert rows(found) == rows(fit_vocabulary(term_counts(latest_posts(read_table(spark, small_dir, "submissions")), full_text(), [])))
+
+
+def test_community_stats_share_states(spark, small_dir, source, tmp_path, monkeypatch):
+    """Posts of one group keep apart over batches, and Python is called for a group, not for each post."""
+    monkeypatch.setattr(changes, "GROUPS", 3, raising=False)
+    seen = state_rows(monkeypatch, inc)
+    stats = inc.stream_community_stats(spark, source[0], f"file://{tmp_path}/state", ["therapy"], files_per_batch=1)
+    assert seen == [3]
+    flagged = flag_relevant(latest_posts(read_table(spark, small_dir, "submissions")), ["therapy"])
+    assert rows(stats.select("community", "total_posts_found", "relevant_posts")) == rows(
+        community_totals(flagged).select("community", "total_posts_found", "relevant_posts"))
