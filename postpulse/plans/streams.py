@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.plans.classify import tfidf_tables
-from postpulse.functions.text import full_text
 from postpulse.operators.posts import latest_posts
+from postpulse.plans.classify import corpus_terms
 from postpulse.session import fresh_folder
 from postpulse.sources.tables import Tables
 from postpulse.sources.terms import HIGH_RISK, KEYWORD, STOP, ordered_terms
@@ -47,7 +46,7 @@ def run_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the vocabulary on the current posts once, then classify posts as their fetches stream in."""
     t = Tables(spark, data_dir)
     state = fresh_folder(spark, "stream")
-    vocab, _, _ = tfidf_tables(latest_posts(t.submissions), full_text(), ordered_terms(t.term_lists, STOP))
+    vocab, _ = corpus_terms(latest_posts(t.submissions), ordered_terms(t.term_lists, STOP))
     vocab.write.parquet(f"{state}/vocabulary.parquet")
     vocabulary = spark.read.parquet(f"{state}/vocabulary.parquet")
     return inc.stream_classify(spark, fetched_rows(data_dir), state, t.term_lists, t.lexicon, t.modifiers, vocabulary)

@@ -32,7 +32,9 @@ from postpulse.functions.text import community_key
 from postpulse.operators.posts import latest_posts
 from postpulse.operators.relevance import community_rates, flag_relevant
 from postpulse.operators.risk import count_risk_terms
+from postpulse.operators.tfidf import counted_terms, leading_terms, weighted_terms
 from postpulse.sources.tables import SUBMISSIONS
+from postpulse.sources.terms import STOP, ordered_terms
 from postpulse.streaming.changes import first_fetches, post_changes, sortable
 
 BATCH = "batch_id"
@@ -366,13 +368,15 @@ def stream_classify(spark: SparkSession, source: str, state_dir: str, term_lists
                     lexicon: DataFrame, modifiers: DataFrame, vocabulary: DataFrame,
                     files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     """Classify each post once, when its first fetch arrives, using a fixed TF-IDF vocabulary."""
-    from postpulse.plans.classify import classify
+    from postpulse.plans.classify import CLASSIFIED_EXTRA, sentiment_and_risk
 
     out_root = f"{state_dir}/classified"
+    terms = leading_terms(weighted_terms(counted_terms(F.col("full_text"), ordered_terms(term_lists, STOP)), vocabulary))
 
     def classified(posts: DataFrame) -> DataFrame:
-        return classify(posts, term_lists, lexicon, modifiers, id_col="id", title="title", body="selftext",
-                        vocabulary=vocabulary).drop("full_text")
+        # A new post comes once, so its terms are counted in its own row.
+        scored = sentiment_and_risk(posts, term_lists, lexicon, modifiers).withColumn("top_terms", terms)
+        return scored.select(*posts.columns, *CLASSIFIED_EXTRA).drop("full_text")
 
     def update(fresh: DataFrame, batch_id: int) -> None:
         # The state is restored by running the batch, which its posts are written for once; classifying reads them often.

@@ -266,3 +266,13 @@ def test_community_stats_share_states(spark, small_dir, source, tmp_path, monkey
     flagged = flag_relevant(latest_posts(read_table(spark, small_dir, "submissions")), ["therapy"])
     assert rows(stats.select("community", "total_posts_found", "relevant_posts")) == rows(
         community_totals(flagged).select("community", "total_posts_found", "relevant_posts"))
+
+
+def test_new_posts_share_states(spark, small_dir, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "GROUPS", 3, raising=False)
+    seen = state_rows(monkeypatch, inc)
+    t = Tables(spark, small_dir)
+    fitted = fit_vocabulary(term_counts(latest_posts(t.submissions), full_text(), []))
+    found = inc.stream_classify(spark, source[0], f"file://{tmp_path}/state", t.term_lists, t.lexicon, t.modifiers, fitted, files_per_batch=2)
+    assert seen == [3]
+    assert rows(found.select("id")) == rows(latest_posts(t.submissions).select("id"))
