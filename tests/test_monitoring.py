@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.operators.risk import risk_level
 from postpulse.plans import monitoring
@@ -129,6 +130,19 @@ def test_topics_separate_unlike_posts(spark):
     assert [(r.topic, r.leading_terms) for r in topics if r.id == "none"] == [(None, None)]
 
 
+def test_topics_read_each_text_once(spark):
+    """Learning passes over the posts many times, but their texts are made once."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return f"night sleep bed{int(i) % 7}"
+
+    monitoring.discover_topics(spark.range(50).select(F.col("id").cast("string").alias("id"), text("id").alias("full_text")), [], 2, 5).collect()
+    assert read.value == 50
+
+
 @pytest.mark.parametrize("high, moderate, sentiment, tier", [
     (1, 0, "Positive", "High-Risk"), (2, 3, "Negative", "High-Risk"), (0, 1, "Positive", "Moderate Concern"),
     (0, 0, "Negative", "Moderate Concern"), (0, 0, "Neutral", "Low Concern"), (0, 0, "Positive", "Low Concern"),
