@@ -201,7 +201,7 @@ def stream_community_stats(spark: SparkSession, source: str, state_dir: str, key
                   .filter(F.col("total_posts_found") > 0))
         _write_batch(totals, stats_root, batch_id, again=True)
 
-    flagged = flag_relevant(fetch_stream(spark, source, files_per_batch, glob), keywords)
+    flagged = flag_relevant(fetch_stream(spark, source, files_per_batch, glob), keywords, listed=False)
     payload = F.to_json(F.struct(community_key("subreddit").alias("community"), "relevant", "score", "num_comments"))
     _run(post_changes(flagged, payload).writeStream.outputMode("update").foreachBatch(update), state_dir, "stats")
     return latest_community_stats(spark, state_dir)

@@ -25,6 +25,15 @@ def test_literal_substring_matching(spark):
                    "4": (False, []), "5": (True, ["depressed", "therapy"])}
 
 
+def test_relevance_without_the_list_of_keywords(spark):
+    df = posts(spark, [("1", "mental", "health", 1, 1, "a"), ("2", "self harm", "", 1, 1, "a"), ("3", None, None, 1, 1, None)])
+    for words in (KEYWORDS, [*KEYWORDS, *(f"word{i}" for i in range(300))], []):
+        for text in (None, F.col("subreddit"), F.col("title")):
+            brief = flag_relevant(df, words, text, listed=False)
+            assert brief.columns == [*df.columns, "relevant"]
+            assert brief.orderBy("id").collect() == flag_relevant(df, words, text).drop("matched_keywords").orderBy("id").collect()
+
+
 def test_totals_rates_and_zero_rows(spark):
     rows = [(str(i), "therapy" if i < 56 else "x", "", 10, None if i == 0 else 2, " Dep ") for i in range(100)]
     flagged = flag_relevant(posts(spark, rows), KEYWORDS)
